@@ -76,3 +76,21 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_manager_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.region_manager_sales(current(spark, data_dir),
                                           sources.region_managers(spark, data_dir))
+
+
+def customer_history(spark: SparkSession, data_dir: str, database: str | None = None,
+                     write: bool = True) -> DataFrame:
+    """Type-2 history of customer name, segment and delivery place, published
+    as ``customer_history`` (rebuilt from the current lines, so a new version
+    closes the previous one of its customer)."""
+    from orderlake.operators.history import customer_history as build
+    from orderlake.plans.common import default_database
+    from orderlake.session import qualified
+    from orderlake.sinks.tables import overwrite_table
+
+    history = build(current(spark, data_dir))
+    if not write:
+        return history
+    db = database or default_database(data_dir)
+    overwrite_table(history, "customer_history", db)
+    return spark.table(qualified(db, "customer_history"))
