@@ -14,3 +14,18 @@ DataFrames, so it runs the same on a laptop and on a cluster:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Pickle the package's functions by value when Spark ships them to
+    Python workers, so executors need no copy of the package installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()
