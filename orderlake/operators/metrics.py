@@ -59,7 +59,7 @@ def filter_orders(df: DataFrame, start=None, end=None, categories=None, segments
         lo, hi = _as_timestamp(start), _as_timestamp(end)
         if whole_end_day:
             df = df.where((F.col("order_date") >= lo)
-                          & (F.col("order_date") < F.timestampadd("DAY", F.lit(1), hi)))
+                          & (F.col("order_date") < F.timestamp_add("DAY", F.lit(1), hi)))
         else:
             df = df.where((F.col("order_date") >= lo) & (F.col("order_date") <= hi))
     if categories is not None:
