@@ -37,18 +37,22 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
                                    .when(~parse_ok, F.lit("parse"))))
 
 
+def explode_items(classified: DataFrame) -> DataFrame:
+    """One row per product object of the usable rows of ``classify_payloads``."""
+    items = (classified.where(F.col("reason").isNull())
+             .select(*PAYLOAD_COLUMNS, F.explode("objects").alias("o"))
+             .select(*PAYLOAD_COLUMNS, *[F.col("o")[f.name].alias(f.name)
+                                         for f in schemas.CATALOG_OBJECT.fields]))
+    return flatten_rating(items).select(*PAYLOAD_COLUMNS, *ITEM_COLUMNS)
+
+
 def catalog_items(payloads: DataFrame) -> DataFrame:
     """One row per product object of every usable response.
 
     A response landed twice yields its objects twice, under its two
     ``payload_id`` values.
     """
-    classified = classify_payloads(payloads.select(*PAYLOAD_COLUMNS, "http_status", "body"))
-    items = (classified.where(F.col("reason").isNull())
-             .select(*PAYLOAD_COLUMNS, F.explode("objects").alias("o"))
-             .select(*PAYLOAD_COLUMNS, *[F.col("o")[f.name].alias(f.name)
-                                         for f in schemas.CATALOG_OBJECT.fields]))
-    return flatten_rating(items).select(*PAYLOAD_COLUMNS, *ITEM_COLUMNS)
+    return explode_items(classify_payloads(payloads.select(*PAYLOAD_COLUMNS, "http_status", "body")))
 
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
@@ -60,14 +64,16 @@ def rejected_payloads(payloads: DataFrame) -> DataFrame:
 
 def current_catalog(payloads: DataFrame) -> DataFrame:
     """The catalog used for enrichment: per page URL, the objects of the
-    latest usable response (greatest ``fetched_at``, then ``payload_id``)."""
-    items = catalog_items(payloads)
-    usable = (classify_payloads(payloads.select(*PAYLOAD_COLUMNS, "http_status", "body"))
-              .where(F.col("reason").isNull())
-              .select(*PAYLOAD_COLUMNS))
-    latest_pages = latest_by_key(usable, ["source_url"],
-                                 [F.col("fetched_at").desc(), F.col("payload_id").desc()])
-    return items.join(latest_pages.select("payload_id"), "payload_id", "left_semi")
+    latest usable response (greatest ``fetched_at``, then ``payload_id``).
+
+    Each body is parsed once; the latest usable response per URL is chosen
+    with a per-URL top-1 over the parsed responses before the explode.
+    """
+    classified = (classify_payloads(payloads.select(*PAYLOAD_COLUMNS, "http_status", "body"))
+                  .where(F.col("reason").isNull()))
+    latest = latest_by_key(classified, ["source_url"],
+                           [F.col("fetched_at").desc(), F.col("payload_id").desc()])
+    return explode_items(latest)
 
 
 def latest_catalog(items: DataFrame) -> DataFrame:

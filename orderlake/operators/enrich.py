@@ -24,8 +24,19 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count."""
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       materialize: bool = False) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its row count.
+
+    With ``materialize`` the side is first checkpointed to the shared folder,
+    so an expensive side (parsed JSON, for example) is computed once for both
+    the check and the join.
+    """
+    if materialize:
+        from orderlake.session import shared_dir
+
+        shared_dir(df.sparkSession)
+        df = df.checkpoint()
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
@@ -55,7 +66,7 @@ def join_catalog(lines: DataFrame, catalog: DataFrame, *,
         return lines
     right = catalog_for_join(catalog)
     if broadcast_rows:
-        right = broadcast_if_small(right, broadcast_rows)
+        right = broadcast_if_small(right, broadcast_rows, materialize=True)
     return lines.join(right, lines["product_name"].eqNullSafe(right["title"]), "left")
 
 
