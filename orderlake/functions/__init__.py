@@ -14,6 +14,7 @@ from orderlake.functions.columns import (
     normalize_columns,
     normalize_name,
     order_size_bucket,
+    parse_timestamps,
     surrogate_key,
     year_of,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "normalize_columns",
     "normalize_name",
     "order_size_bucket",
+    "parse_timestamps",
     "surrogate_key",
     "year_of",
 ]

@@ -47,6 +47,27 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def parse_timestamps(df: DataFrame, cols: list[str], fmt: str | None = None) -> DataFrame:
+    """Parse text columns into zone-less timestamps.
+
+    Missing values stay missing.  Without ``fmt`` the ISO-8601 forms are
+    accepted; malformed text fails the job (ANSI mode) rather than turning
+    silently into null.  Columns that already hold timestamps are cast.
+    """
+    out = df
+    for name in cols:
+        if name not in df.columns:
+            continue
+        dtype = df.schema[name].dataType
+        if isinstance(dtype, T.StringType):
+            text = F.trim(F.col(name))
+            value = F.to_timestamp_ntz(text, F.lit(fmt)) if fmt else F.to_timestamp_ntz(text)
+            out = out.withColumn(name, F.when(text == "", F.lit(None).cast("timestamp_ntz")).otherwise(value))
+        else:
+            out = out.withColumn(name, F.col(name).cast("timestamp_ntz"))
+    return out
+
+
 def floor_div(numerator: Column, divisor: int) -> Column:
     """Integer division rounded toward negative infinity, exact for longs."""
     return ((numerator - F.pmod(numerator, F.lit(divisor))) / F.lit(divisor)).cast("bigint")

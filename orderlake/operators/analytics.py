@@ -92,20 +92,22 @@ def market_year_pivot(df: DataFrame, years=range(2019, 2025)) -> DataFrame:
               .agg(*[money_sum(F.when(year == y, F.col("sales"))).alias(f"revenue_{y}") for y in years]))
 
 
-def calendar(bounds: DataFrame, start: str = "first", end: str = "last") -> DataFrame:
-    """Every calendar day between two dates of a one-row frame (``day``)."""
-    return bounds.select(F.explode(F.sequence(F.col(start), F.col(end))).alias("day"))
-
-
 def daily_revenue_calendar(df: DataFrame) -> DataFrame:
     """Revenue per calendar day from the first to the last order date, 0 for
-    days without lines.  The calendar is bounded by the data's span."""
-    dated = df.where(F.col("order_date").isNotNull())
-    daily = dated.groupBy(day_of().alias("day")).agg(money_sum("sales").alias("revenue"))
-    bounds = dated.agg(F.min(day_of()).alias("first"), F.max(day_of()).alias("last"))
-    days = calendar(bounds)
-    return (days.join(daily, "day", "left")
-                .select("day", F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
+    days without lines.
+
+    The gaps are filled from the daily aggregate itself: each day with lines
+    emits itself and the empty days up to the next day with lines.  The
+    ordered window runs over days, which the data's span bounds, and the
+    lines are scanned once.
+    """
+    daily = (df.where(F.col("order_date").isNotNull())
+               .groupBy(day_of().alias("_day")).agg(money_sum("sales").alias("_revenue")))
+    last = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("_day"))
+    return (daily.withColumn("_next", F.lead("_day").over(Window.orderBy("_day")))
+                 .select("_day", "_revenue", F.explode(F.sequence(F.col("_day"), last)).alias("day"))
+                 .select("day", F.when(F.col("day") == F.col("_day"), F.col("_revenue"))
+                              .otherwise(F.lit(0.0)).alias("revenue")))
 
 
 def revenue_anomaly_days(df: DataFrame, lookback: int = 28, threshold: float = 3.0) -> DataFrame:
@@ -142,8 +144,7 @@ def monthly_revenue_growth(df: DataFrame) -> DataFrame:
             .withColumn("prev_revenue",
                         F.when(prev_month == F.add_months("month", -1), prev_rev))
             .withColumn("mom_growth",
-                        F.try_divide(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue")))
-            .orderBy("month"))
+                        F.try_divide(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue"))))
 
 
 def yoy_category_growth(df: DataFrame) -> DataFrame:

@@ -106,8 +106,7 @@ def sales_trend(df: DataFrame, grain: str = "month") -> DataFrame:
     order date; lines without a date are dropped and empty periods do not
     appear."""
     return (df.where(F.col("order_date").isNotNull())
-              .groupBy(period_key(grain)).agg(*trend_measures())
-              .orderBy(GRAINS.get(grain, grain)))
+              .groupBy(period_key(grain)).agg(*trend_measures()))
 
 
 def trend_series(df: DataFrame, grain: str = "Monthly", metric: str = "Revenue") -> DataFrame:
@@ -163,15 +162,16 @@ def bucket_labels(spark) -> DataFrame:
 
 
 def order_size_distribution(df: DataFrame) -> DataFrame:
-    """Lines with an order id per size bucket, all three buckets present."""
-    labels = bucket_labels(df.sparkSession)
-    counts = (df.where(F.col("sales") > 0)
-                .groupBy(order_size_bucket("sales").alias("bucket"))
-                .agg(F.count("order_id").alias("orders")))
-    # At most three rows on either side: the bucket labels bound the size.
-    return (labels.join(F.broadcast(counts), "bucket", "left")
-                  .select("bucket", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "_ord")
-                  .orderBy("_ord").drop("_ord"))
+    """Lines with an order id per size bucket, all three buckets present.
+
+    One global aggregation with a conditional count per bucket, reshaped to
+    three rows, so empty buckets come out as 0 without a join.
+    """
+    bucket = order_size_bucket("sales")
+    counts = df.agg(*[F.count(F.when(bucket == b, F.col("order_id"))).alias(b) for b in BUCKET_LABELS])
+    rows = F.array(*[F.struct(F.lit(b).alias("bucket"), F.col(b).cast("bigint").alias("orders"))
+                     for b in BUCKET_LABELS])
+    return counts.select(F.inline(rows))
 
 
 def top_segments(df: DataFrame, k: int = 7) -> DataFrame:

@@ -55,7 +55,7 @@ def trend_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_by_metric(spark: SparkSession, data_dir: str, grain: str = "Daily",
                     metric: str = "Average Order Value") -> DataFrame:
     """One trend series picked by grain and metric (``date``, ``value``)."""
-    return metrics.trend_series(current(spark, data_dir), grain, metric).orderBy("date")
+    return metrics.trend_series(current(spark, data_dir), grain, metric)
 
 
 def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from orderlake.functions.columns import (
     lead_time_days,
     normalize_columns,
     order_size_bucket,
+    parse_timestamps,
     surrogate_key,
 )
 from orderlake.operators import catalog as cat
@@ -175,3 +176,12 @@ def test_trend_revenue_adds_up_to_kpi(spark, small_dir):
     trend = reports.trend_yearly(spark, small_dir).agg(F.sum("revenue")).first()[0]
     dated = metrics.kpis(reports.current(spark, small_dir).where(F.col("order_date").isNotNull())).first()
     assert abs(trend - dated.total_revenue) < 1e-6
+
+
+def test_parse_timestamps_keeps_missing_and_time_of_day(spark):
+    df = spark.createDataFrame([("2024-01-15 23:00:00",), ("2024-01-16T01:30:00.000001",), (None,), ("",)],
+                               "order_date string")
+    got = [r[0] for r in parse_timestamps(df, ["order_date"]).collect()]
+    assert got == [dt.datetime(2024, 1, 15, 23), dt.datetime(2024, 1, 16, 1, 30, 0, 1), None, None]
+    custom = spark.createDataFrame([("15/01/2024 08:05",)], "d string")
+    assert parse_timestamps(custom, ["d"], "dd/MM/yyyy HH:mm").first()[0] == dt.datetime(2024, 1, 15, 8, 5)
