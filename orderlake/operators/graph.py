@@ -43,6 +43,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node points to exactly one node that points nowhere.
+
+    Edges always point to a smaller node, so such a forest is a fixpoint of
+    both steps and each star's centre is the least node of its component.
+    One small job answers it.
+    """
+    centres = edges.select(F.col("src").alias("dst")).distinct()
+    chained = edges.join(centres, "dst", "left_semi").select("src")
+    forked = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("src")
+    return chained.unionByName(forked).isEmpty()
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every node with the least node id of its component.
@@ -56,12 +69,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
                            & (F.col("src") != F.col("dst")))
                     .select("src", "dst").distinct().checkpoint())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        same_size = nxt.count() == current.count()
-        if same_size and nxt.exceptAll(current).isEmpty():
-            current = nxt
+        current = _small_star(_large_star(current)).checkpoint()
+        if _is_star_forest(current):
             break
-        current = nxt
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labelled = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
