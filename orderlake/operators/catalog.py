@@ -76,22 +76,39 @@ def current_catalog(payloads: DataFrame) -> DataFrame:
     return explode_items(latest)
 
 
-def latest_catalog(items: DataFrame) -> DataFrame:
+LATEST_COLUMNS = [*ITEM_COLUMNS, "first_seen", "last_seen"]
+
+
+def latest_catalog(items: DataFrame, keep_version: bool = False) -> DataFrame:
     """One row per product id with the values of its latest fetch.
 
     Ties on ``fetched_at`` go to the greater ``payload_id``; ``first_seen`` and
     ``last_seen`` bound the fetches of the id.  One aggregation, partially
-    combined on the map side.
+    combined on the map side.  With ``keep_version`` the winning
+    ``last_payload_id`` is kept, so later upserts can compare versions.
     """
     version = F.struct("fetched_at", "payload_id")
-    values = F.struct(*[F.col(c) for c in ITEM_COLUMNS if c != "id"])
-    return (items.where(F.col("id").isNotNull())
-            .groupBy("id")
-            .agg(F.max_by(values, version).alias("v"),
-                 F.min("fetched_at").alias("first_seen"),
-                 F.max("fetched_at").alias("last_seen"))
-            .select("id", *[F.col("v")[c].alias(c) for c in ITEM_COLUMNS if c != "id"],
-                    "first_seen", "last_seen"))
+    values = F.struct(*[F.col(c) for c in ITEM_COLUMNS if c != "id"], F.col("payload_id"))
+    out = (items.where(F.col("id").isNotNull())
+                .groupBy("id")
+                .agg(F.max_by(values, version).alias("v"),
+                     F.min("fetched_at").alias("first_seen"),
+                     F.max("fetched_at").alias("last_seen"))
+                .select("id", *[F.col("v")[c].alias(c) for c in ITEM_COLUMNS if c != "id"],
+                        "first_seen", "last_seen", F.col("v")["payload_id"].alias("last_payload_id")))
+    return out if keep_version else out.drop("last_payload_id")
+
+
+def combine_latest(rows: DataFrame) -> DataFrame:
+    """Merge several latest-version rows per id (stored and new) into one."""
+    version = F.struct("last_seen", "last_payload_id")
+    values = F.struct(*[F.col(c) for c in ITEM_COLUMNS if c != "id"], F.col("last_payload_id"))
+    return (rows.groupBy("id")
+                .agg(F.max_by(values, version).alias("v"),
+                     F.min("first_seen").alias("first_seen"),
+                     F.max("last_seen").alias("last_seen"))
+                .select("id", *[F.col("v")[c].alias(c) for c in ITEM_COLUMNS if c != "id"],
+                        "first_seen", "last_seen", F.col("v")["last_payload_id"].alias("last_payload_id")))
 
 
 HISTORY_VALUES = ["title", "price", "rating_rate", "rating_count"]

@@ -4,6 +4,7 @@ People sheet.  Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake import sources
 from orderlake.operators import analytics
@@ -78,19 +79,36 @@ def region_manager_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                                           sources.region_managers(spark, data_dir))
 
 
+def merge_customer_history(new_lines: DataFrame, current_lines: DataFrame, database: str,
+                           table: str = "customer_history") -> DataFrame:
+    """Merge newly landed lines into the customer history.
+
+    Each customer with a new line gets its versions rebuilt from all its
+    current lines, which closes its previous current version when the
+    attributes changed, and its rows in the table are replaced; other
+    customers are not touched.
+    """
+    from orderlake.operators.history import customer_history as build
+    from orderlake.session import qualified
+    from orderlake.sinks.tables import replace_key_groups
+
+    touched = new_lines.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    history = build(current_lines.join(touched, "customer_id", "left_semi"))
+    replace_key_groups(history, table, ["customer_id"], database)
+    name = qualified(database, table)
+    spark = new_lines.sparkSession
+    spark.catalog.refreshTable(name)
+    return spark.table(name).select(*history.columns)
+
+
 def customer_history(spark: SparkSession, data_dir: str, database: str | None = None,
                      write: bool = True) -> DataFrame:
-    """Type-2 history of customer name, segment and delivery place, published
-    as ``customer_history`` (rebuilt from the current lines, so a new version
-    closes the previous one of its customer)."""
+    """Type-2 history of customer name, segment and delivery place per
+    customer id, merged into ``customer_history``."""
     from orderlake.operators.history import customer_history as build
     from orderlake.plans.common import default_database
-    from orderlake.session import qualified
-    from orderlake.sinks.tables import overwrite_table
 
-    history = build(current(spark, data_dir))
+    lines = current(spark, data_dir)
     if not write:
-        return history
-    db = database or default_database(data_dir)
-    overwrite_table(history, "customer_history", db)
-    return spark.table(qualified(db, "customer_history"))
+        return build(lines)
+    return merge_customer_history(lines, lines, database or default_database(data_dir))

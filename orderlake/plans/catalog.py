@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from orderlake import sources
 from orderlake.operators import catalog as cat
 from orderlake.plans.common import default_database
-from orderlake.sinks.tables import overwrite_table
+from orderlake.session import qualified
+from orderlake.sinks.tables import replace_key_groups, table_exists
 
 
 def catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,33 +23,63 @@ def rejected_catalog_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.rejected_payloads(sources.catalog_payloads(spark, data_dir))
 
 
+def upsert_latest_catalog(items: DataFrame, database: str, table: str = "dim_api_product") -> DataFrame:
+    """Upsert catalog items into the product dimension by id.
+
+    The stored row of an id and the new fetches of it compete on
+    (fetched_at, payload_id), so a response that lands after a newer fetch of
+    the same product does not overwrite it; ``first_seen`` and ``last_seen``
+    widen to cover both.  Only the buckets of the ids in ``items`` are
+    rewritten.
+    """
+    spark = items.sparkSession
+    name = qualified(database, table)
+    fresh = cat.latest_catalog(items, keep_version=True)
+    if table_exists(spark, database, table):
+        stored = (spark.table(name).join(fresh.select("id"), "id", "left_semi")
+                  .select(*fresh.columns))
+        fresh = cat.combine_latest(stored.unionByName(fresh))
+    replace_key_groups(fresh, table, ["id"], database)
+    spark.catalog.refreshTable(name)
+    return spark.table(name).select(*cat.LATEST_COLUMNS)
+
+
 def latest_catalog(spark: SparkSession, data_dir: str, database: str | None = None,
                    write: bool = True) -> DataFrame:
-    """Latest known version of every catalog product id, published as
-    ``dim_api_product`` (the newest fetch wins, ties to the greater payload id).
+    """Latest known version of every catalog product id, upserted into
+    ``dim_api_product`` (the newest fetch wins, ties to the greater payload id)."""
+    items = catalog_items(spark, data_dir)
+    if not write:
+        return cat.latest_catalog(items)
+    return upsert_latest_catalog(items, database or default_database(data_dir))
+
 
-    The dimension is recomputed from every landed response, which is small
-    next to the order lines, and replaces the stored one.
+def merge_catalog_history(new_items: DataFrame, all_items: DataFrame, database: str,
+                          table: str = "catalog_history") -> DataFrame:
+    """Merge new fetches into the type-2 history.
+
+    Every product id with a new fetch gets its versions rebuilt from all its
+    fetches (so the previous current version is closed where the values
+    changed), and its rows in the table are replaced; other ids are not
+    touched.
     """
-    latest = cat.latest_catalog(catalog_items(spark, data_dir))
-    if write:
-        overwrite_table(latest, "dim_api_product", database or default_database(data_dir))
-        return spark.table(f"`{database or default_database(data_dir)}`.`dim_api_product`")
-    return latest
+    spark = new_items.sparkSession
+    touched = new_items.where(F.col("id").isNotNull()).select("id").distinct()
+    history = cat.catalog_history(all_items.join(touched, "id", "left_semi"))
+    replace_key_groups(history, table, ["id"], database)
+    name = qualified(database, table)
+    spark.catalog.refreshTable(name)
+    return spark.table(name).select(*history.columns)
 
 
 def catalog_history(spark: SparkSession, data_dir: str, database: str | None = None,
                     write: bool = True) -> DataFrame:
-    """Type-2 history of catalog products, one row per id and version.
-
-    The history is rebuilt per product id from every landed fetch, so a new
-    fetch closes the previous version of its id, and replaces the stored table.
-    """
-    history = cat.catalog_history(catalog_items(spark, data_dir))
-    if write:
-        overwrite_table(history, "catalog_history", database or default_database(data_dir))
-        return spark.table(f"`{database or default_database(data_dir)}`.`catalog_history`")
-    return history
+    """Type-2 history of catalog products, one row per id and version, merged
+    into ``catalog_history``."""
+    items = catalog_items(spark, data_dir)
+    if not write:
+        return cat.catalog_history(items)
+    return merge_catalog_history(items, items, database or default_database(data_dir))
 
 
 def catalog_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,3 +125,32 @@ def merge_by_key(incoming: DataFrame, table: str, keys: list[str], order_cols: l
     else:
         merged.select(*columns).write.mode("overwrite").format("parquet").saveAsTable(name)
     return name
+
+
+def replace_key_groups(incoming: DataFrame, table: str, keys: list[str], database: str | None = None,
+                       bucket_col: str = "key_bucket", buckets: int = 64) -> str:
+    """Replace, in ``table``, every row whose key appears in ``incoming`` by
+    the incoming rows of that key; rows of other keys stay as they are.
+
+    The table is partitioned by a hash bucket of the key, and only buckets
+    holding incoming keys are read back and rewritten (dynamic partition
+    overwrite), so a small batch does not rewrite a large table.
+    """
+    spark = incoming.sparkSession
+    ensure_database(spark, database)
+    shared_dir(spark)
+    name = qualified(database, table)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    incoming = incoming.withColumn(bucket_col, bucket)
+    if not table_exists(spark, database, table):
+        incoming.write.mode("overwrite").format("parquet").partitionBy(bucket_col).saveAsTable(name)
+        return name
+    stored = spark.table(name)
+    columns = stored.columns
+    touched = incoming.select(bucket_col).distinct()
+    kept = (stored.join(touched, bucket_col, "left_semi")
+                  .join(incoming.select(*keys).distinct(), keys, "left_anti"))
+    merged = kept.select(*columns).unionByName(incoming.select(*columns)).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .insertInto(name, overwrite=True))
+    return name

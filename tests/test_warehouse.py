@@ -153,3 +153,39 @@ def test_sales_report_panels_match_reports(spark, small_dir, odd_dir, which):
     kpi = {r.metric: r.value for r in panels["kpi"]}
     trend_revenue = sum(r.value for r in panels["trend"] if r.metric == "revenue")
     assert abs(trend_revenue - kpi["total_revenue"]) < 1e-6 * max(1.0, abs(kpi["total_revenue"]))
+
+
+def test_catalog_upsert_keeps_newest_fetch_when_older_lands_later(spark):
+    import datetime as dt
+
+    from orderlake.operators import catalog as cat
+    from orderlake.plans.catalog import merge_catalog_history, upsert_latest_catalog
+
+    # Made-up catalog responses for one product fetched three times.
+    def payload(pid, day, price):
+        body = f'[{{"id": 7, "title": "Lamp", "price": {price}, "rating": {{"rate": 4.0, "count": 3}}}}]'
+        return (pid, "u1", dt.datetime(2024, 1, day), 200, body)
+
+    newer = spark.createDataFrame([payload(2, 10, 12.0)], schemas.CATALOG_PAYLOADS)
+    older = spark.createDataFrame([payload(1, 5, 10.0)], schemas.CATALOG_PAYLOADS)
+    newest = spark.createDataFrame([payload(3, 20, 10.0)], schemas.CATALOG_PAYLOADS)
+    upsert_latest_catalog(cat.catalog_items(newer), "upsert_db")
+    row = upsert_latest_catalog(cat.catalog_items(older), "upsert_db").first()
+    assert (row.price, row.first_seen.day, row.last_seen.day) == (12.0, 5, 10)
+
+    every = cat.catalog_items(newer.unionByName(older).unionByName(newest))
+    merge_catalog_history(cat.catalog_items(newer.unionByName(older)), cat.catalog_items(newer.unionByName(older)),
+                          "upsert_db")
+    history = merge_catalog_history(cat.catalog_items(newest), every, "upsert_db").orderBy("valid_from").collect()
+    assert [(r.price, r.valid_from.day, r.valid_to.day if r.valid_to else None, r.is_current) for r in history] == [
+        (10.0, 5, 10, False), (12.0, 10, 20, False), (10.0, 20, None, True)]
+
+
+def test_customer_history_merge_replaces_only_touched_customers(spark, small_dir):
+    from orderlake.plans.analytics import merge_customer_history
+
+    lines = warehouse.current(spark, small_dir)
+    first = lines.where(F.col("customer_id") < "M")
+    merge_customer_history(first, first, "hist_db")
+    merged = merge_customer_history(lines, lines, "hist_db")
+    assert_same_rows(rows(merged), duck_rows(small_dir, oracle_query("customer_history")))
