@@ -111,3 +111,19 @@ def land_catalog_pages(spark: SparkSession, urls: list[str], database: str,
     else:
         landed.write.mode("overwrite").format("parquet").saveAsTable(name)
     return landed
+
+
+def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
+    """Catalog responses saved as files (each a JSON array of product
+    objects), read in parallel: one row per object, with the file it came
+    from.  The object schema is fixed, so no inference pass runs; ``rating``
+    stays JSON text for ``flatten_rating``."""
+    from orderlake import schemas
+    from orderlake.functions.columns import flatten_rating
+
+    objects = (spark.read.schema(schemas.CATALOG_OBJECT)
+                    .option("multiLine", "true")
+                    .option("mode", "PERMISSIVE")
+                    .json(path)
+                    .withColumn("source_file", F.col("_metadata.file_path")))
+    return flatten_rating(objects)
