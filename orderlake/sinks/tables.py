@@ -18,9 +18,57 @@ from orderlake.operators.current import latest_by_key
 from orderlake.session import ensure_database, qualified, shared_dir
 
 
+def table_location(spark: SparkSession, database: str | None, table: str) -> str:
+    """Folder of a table: ``<database location>/<table>``."""
+    db = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
+    return f"{db.locationUri.rstrip('/')}/{table}"
+
+
+def _holds_data(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path)) and len(fs.listStatus(jvm_path)) > 0
+
+
 def table_exists(spark: SparkSession, database: str | None, table: str) -> bool:
+    """Whether the table exists, registering it again when a session whose
+    catalog did not survive (a local, in-memory catalog) left its files at
+    the table's location.  Stored tables are external Parquet tables at a
+    fixed location, so their data outlives any one catalog."""
     name = f"{database}.{table}" if database else table
-    return spark.catalog.tableExists(name)
+    if spark.catalog.tableExists(name):
+        return True
+    if database and not spark.catalog.databaseExists(database):
+        return False
+    location = table_location(spark, database, table)
+    if not _holds_data(spark, location):
+        return False
+    quoted = qualified(database, table)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} USING parquet LOCATION '{location}'")
+    if _is_partitioned(spark, quoted):
+        spark.sql(f"ALTER TABLE {quoted} RECOVER PARTITIONS")
+    return True
+
+
+def _is_partitioned(spark: SparkSession, name: str) -> bool:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return any(r[0] == "# Partition Information" for r in rows)
+
+
+def save_table(df: DataFrame, table: str, database: str | None = None, partition_by: list[str] | None = None,
+               fmt: str = "parquet", options: dict | None = None) -> str:
+    """Replace ``table`` (data and schema) with ``df``, stored at the table's
+    fixed location under its database folder."""
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    name = qualified(database, table)
+    writer = (df.write.mode("overwrite").format(fmt).options(**(options or {}))
+                .option("partitionOverwriteMode", "static")
+                .option("path", table_location(spark, database, table)))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    return name
 
 
 def conform_schema(df: DataFrame, keep_decimals: bool = False) -> DataFrame:
@@ -49,16 +97,7 @@ def overwrite_table(df: DataFrame, table: str, database: str | None = None,
                     fmt: str = "parquet", options: dict | None = None,
                     partition_by: list[str] | None = None) -> str:
     """Create the database if missing and replace ``table`` (data and schema)."""
-    spark = df.sparkSession
-    ensure_database(spark, database)
-    name = qualified(database, table)
-    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if table_exists(spark, database, table):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
-    return name
+    return save_table(df, table, database, partition_by, fmt, options)
 
 
 def publish(tables: dict[str, DataFrame | None], database: str | None = None,
@@ -103,11 +142,8 @@ def merge_by_key(incoming: DataFrame, table: str, keys: list[str], order_cols: l
     if bucket_col:
         incoming = incoming.withColumn(bucket_col, bucket_expr)
     if not table_exists(spark, database, table):
-        merged = latest_by_key(incoming, keys, order_cols)
-        writer = merged.write.mode("overwrite").format("parquet")
-        if bucket_col:
-            writer = writer.partitionBy(bucket_col)
-        writer.saveAsTable(name)
+        save_table(latest_by_key(incoming, keys, order_cols), table, database,
+                   [bucket_col] if bucket_col else None)
         return name
     stored = spark.table(name)
     columns = stored.columns
@@ -123,7 +159,7 @@ def merge_by_key(incoming: DataFrame, table: str, keys: list[str], order_cols: l
                .option("partitionOverwriteMode", "dynamic")
                .insertInto(name, overwrite=True))
     else:
-        merged.select(*columns).write.mode("overwrite").format("parquet").saveAsTable(name)
+        save_table(merged.select(*columns), table, database)
     return name
 
 
@@ -143,7 +179,7 @@ def replace_key_groups(incoming: DataFrame, table: str, keys: list[str], databas
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     incoming = incoming.withColumn(bucket_col, bucket)
     if not table_exists(spark, database, table):
-        incoming.write.mode("overwrite").format("parquet").partitionBy(bucket_col).saveAsTable(name)
+        save_table(incoming, table, database, [bucket_col])
         return name
     stored = spark.table(name)
     columns = stored.columns

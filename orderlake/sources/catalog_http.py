@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from orderlake.session import ensure_database, qualified, shared_dir
-from orderlake.sinks.tables import table_exists
+from orderlake.sinks.tables import save_table, table_exists
 
 PAGE_SCHEMA = "source_url string, fetched_at timestamp_ntz, http_status int, body string, attempts int"
 RETRY_STATUS = {429, 500, 502, 503, 504}
@@ -109,7 +109,7 @@ def land_catalog_pages(spark: SparkSession, urls: list[str], database: str,
     if table_exists(spark, database, table):
         landed.write.insertInto(name)
     else:
-        landed.write.mode("overwrite").format("parquet").saveAsTable(name)
+        save_table(landed, table, database)
     return landed
 
 

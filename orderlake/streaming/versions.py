@@ -41,14 +41,15 @@ def changelog(lines: DataFrame, columns: list[str], version_col: str = "loaded_a
                                 + [T.StructField(c, _type_of(schema, c)) for c in keep])
     out_schema = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("sign", T.IntegerType())]
                               + [T.StructField(c, _type_of(schema, c)) for c in keep])
-    names = [version_col, *keep]
+
+    columns = ["row_id", "sign", *keep]
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         newest = None
         for pdf in batches:
-            if pdf.empty:
+            if len(pdf) == 0:
                 continue
-            top = pdf.sort_values(version_col, kind="stable").iloc[-1]
+            top = pdf.iloc[int(pdf[version_col].values.argmax())]
             if newest is None or top[version_col] > newest[version_col]:
                 newest = top
         if newest is None:
@@ -56,12 +57,12 @@ def changelog(lines: DataFrame, columns: list[str], version_col: str = "loaded_a
         old = state.get if state.exists else None
         if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(newest[version_col]):
             return
-        rows = []
+        values = [newest[c] for c in keep]
+        rows = [[key[0], 1, *values]]
         if old is not None:
-            rows.append({"row_id": key[0], "sign": -1, **{c: old[i + 1] for i, c in enumerate(keep)}})
-        rows.append({"row_id": key[0], "sign": 1, **{c: newest[c] for c in keep}})
-        state.update(tuple(_plain(newest[c]) for c in names))
-        yield pd.DataFrame(rows, columns=["row_id", "sign", *keep])
+            rows.insert(0, [key[0], -1, *old[1:]])
+        state.update((_plain(newest[version_col]), *(_plain(v) for v in values)))
+        yield pd.DataFrame(rows, columns=columns)
 
     return (lines.select("row_id", version_col, *keep)
                  .groupBy("row_id")

@@ -189,3 +189,22 @@ def test_customer_history_merge_replaces_only_touched_customers(spark, small_dir
     merge_customer_history(first, first, "hist_db")
     merged = merge_customer_history(lines, lines, "hist_db")
     assert_same_rows(rows(merged), duck_rows(small_dir, oracle_query("customer_history")))
+
+
+def test_tables_outlive_the_catalog_that_created_them(spark):
+    from orderlake.sinks.tables import merge_by_key, save_table, table_exists
+
+    df = spark.createDataFrame([(1, "a", 5), (2, "b", 6)], "id bigint, v string, block int")
+    save_table(df, "kept", "survive_db", partition_by=["block"])
+    # An in-memory catalog forgets tables when its session ends; the files stay.
+    spark.sql("DROP TABLE survive_db.kept")
+    assert table_exists(spark, "survive_db", "kept")
+    assert sorted(tuple(r) for r in spark.table("survive_db.kept").select("id", "v").collect()) == [(1, "a"), (2, "b")]
+    save_table(df.limit(1), "kept", "survive_db", partition_by=["block"])
+    assert spark.table("survive_db.kept").count() == 1
+    newer = spark.createDataFrame([(1, "c", 9)], "id bigint, v string, version int")
+    merge_by_key(spark.createDataFrame([(1, "a", 1), (3, "z", 1)], "id bigint, v string, version int"),
+                 "merged", ["id"], [F.col("version").desc()], database="survive_db")
+    spark.sql("DROP TABLE survive_db.merged")
+    merge_by_key(newer, "merged", ["id"], [F.col("version").desc()], database="survive_db")
+    assert sorted(tuple(r) for r in spark.table("survive_db.merged").collect()) == [(1, "c", 9), (3, "z", 1)]
