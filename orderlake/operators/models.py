@@ -6,9 +6,10 @@ sub-category's level (mean of its last twelve training months) by a seasonal
 index of the month of year, pooled over all sub-categories from the complete
 training years.
 
-Return risk: order-level features are aggregated from the lines, and a
-logistic regression from ``pyspark.ml`` is fitted on earlier orders and
-applied to the scoring period; training and scoring are distributed.
+Return risk: order-level features are aggregated from the lines (size,
+amount, discount depth, same-day shipping), and gradient-boosted trees from
+``pyspark.ml`` are fitted on earlier orders and applied to the scoring
+period; training and scoring are distributed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,10 +104,11 @@ def return_risk_scores(df: DataFrame, returns: DataFrame,
     feats = order_features(df, returns).where(F.col("order_date").isNotNull())
     train = feats.where(F.col("order_date") < F.lit(score_from))
     score = feats.where((F.col("order_date") >= F.lit(score_from)) & (F.col("order_date") < F.lit(score_to)))
-    numeric = ["lines", "max_discount", "deep_discount_share", "any_deep_discount", "same_day"]
+    numeric = ["lines", "units", "log_revenue", "avg_discount", "max_discount", "deep_discount_share",
+               "any_deep_discount", "same_day"]
     assembler = VectorAssembler(inputCols=numeric, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=3, seed=7)
     fitted = Pipeline(stages=[assembler, scaler, model]).fit(train)
     scored = fitted.transform(score)
     from pyspark.ml.functions import vector_to_array
