@@ -41,27 +41,27 @@ def load_audit(landed: DataFrame, late_days: int = 7) -> DataFrame:
     """Per landed file: rows, copies, re-deliveries, order-date range and late rows.
 
     A re-delivery is a row whose ``row_id`` also landed with an earlier
-    ``loaded_at``.  The earliest landing per ``row_id`` comes from a group-by
-    on the near-unique ``row_id``; rows are then reduced per (file, row id)
-    and per file, two partially combined aggregations with no distinct
-    aggregate, so a very large file is spread over many tasks.
+    ``loaded_at``.  Rows are first reduced per (file, row id), which collapses
+    copies map-side however many there are, and only then joined with the
+    earliest landing per ``row_id``; the per-file totals are a second
+    partially combined aggregation with no distinct aggregate.
     """
-    first = landed.groupBy("row_id").agg(F.min("loaded_at").alias("_first_loaded"))
     late_micros = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("loaded_at"))
-    per_row = (landed.join(first, "row_id")
-                     .groupBy("source_file", "row_id")
+    per_row = (landed.groupBy("source_file", "row_id")
                      .agg(F.count(F.lit(1)).alias("_rows"),
-                          F.max(F.col("loaded_at") > F.col("_first_loaded")).alias("_redelivered"),
                           F.max("loaded_at").alias("_loaded_at"),
+                          F.min("loaded_at").alias("_first_here"),
                           F.min("order_date").alias("_min_od"),
                           F.max("order_date").alias("_max_od"),
                           F.count_if(F.col("order_date").isNotNull()
                                      & (late_micros > F.lit(late_days * 86_400_000_000))).alias("_late")))
-    return (per_row.groupBy("source_file")
+    first = per_row.groupBy("row_id").agg(F.min("_first_here").alias("_first_loaded"))
+    return (per_row.join(first, "row_id")
+                   .groupBy("source_file")
                    .agg(F.max("_loaded_at").alias("loaded_at"),
                         F.sum("_rows").cast("bigint").alias("rows"),
                         F.count(F.lit(1)).alias("distinct_row_ids"),
-                        F.count_if("_redelivered").alias("redeliveries"),
+                        F.count_if(F.col("_loaded_at") > F.col("_first_loaded")).alias("redeliveries"),
                         F.min("_min_od").alias("min_order_date"),
                         F.max("_max_od").alias("max_order_date"),
                         F.sum("_late").cast("bigint").alias("late_rows"))
