@@ -10,7 +10,6 @@ matches a null key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.functions.columns import lead_time_days

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas, sources
-from orderlake.functions.columns import flatten_rating, lead_time_days, normalize_columns
+from orderlake.functions.columns import flatten_rating, normalize_columns
 from orderlake.operators import catalog as cat
 from orderlake.operators import quality, star
 from orderlake.operators.enrich import join_catalog, join_returns
-from orderlake.operators.fact import FACT_COLUMNS, build_fact
+from orderlake.operators.fact import build_fact
 from orderlake.plans.common import catalog, current, default_database
 from orderlake.session import ensure_database, job_dir, qualified
 from orderlake.sinks.files import write_csv
@@ -130,7 +130,8 @@ def build_star_schema(spark: SparkSession, data_dir: str, database: str | None =
     skipping empty tables; report each table's status and row count.
 
     The dimensions are derived from the published fact, so they are computed
-    from its stored rows rather than by re-running the enrichment.
+    from its stored rows rather than by re-running the enrichment; each
+    carries its surrogate key (a hash of the whole tuple).
     """
     db = database or default_database(data_dir)
     ensure_database(spark, db)
@@ -138,8 +139,8 @@ def build_star_schema(spark: SparkSession, data_dir: str, database: str | None =
     published = spark.table(qualified(db, "fact_orders")) if first.first()["status"] == "loaded" else None
     base = published if published is not None else fact(spark, data_dir)
     rest = publish({
-        "dim_product": star.dim_product(base),
-        "dim_customer": star.dim_customer(base),
+        "dim_product": star.keyed_dim_product(base),
+        "dim_customer": star.keyed_dim_customer(base),
         "dim_people": star.dim_people(base),
         "dim_api_product": None,
     }, db)
@@ -165,8 +166,8 @@ def surrogate_keys(spark: SparkSession, data_dir: str, database: str | None = No
     lines = current(spark, data_dir)
     if write:
         db = database or default_database(data_dir)
-        overwrite_table(star.keyed_dim_product(lines), "dim_product_keyed", db)
-        overwrite_table(star.keyed_dim_customer(lines), "dim_customer_keyed", db)
+        overwrite_table(star.keyed_dim_product(lines), "dim_product", db)
+        overwrite_table(star.keyed_dim_customer(lines), "dim_customer", db)
     return lines.select("row_id", star.product_key().alias("product_key"),
                         star.customer_key().alias("customer_key"))
 
@@ -177,8 +178,8 @@ SELECT f.row_id, f.order_date, f.sales,
        f.product_key, p.product_id, p.product_name, p.category, p.sub_category,
        f.customer_key, c.customer_id, c.customer_name, c.segment, c.city, c.state, c.country
 FROM {db}.fact_keyed f
-JOIN {db}.dim_product_keyed p ON f.product_key = p.product_key
-JOIN {db}.dim_customer_keyed c ON f.customer_key = c.customer_key
+JOIN {db}.dim_product p ON f.product_key = p.product_key
+JOIN {db}.dim_customer c ON f.customer_key = c.customer_key
 """
 
 VIEW_KPI_SQL = """
@@ -210,8 +211,8 @@ def analytical_views(spark: SparkSession, data_dir: str, database: str | None =
     lines = current(spark, data_dir)
     keyed = star.with_star_keys(lines)
     overwrite_table(keyed, "fact_keyed", db)
-    overwrite_table(star.keyed_dim_product(lines), "dim_product_keyed", db)
-    overwrite_table(star.keyed_dim_customer(lines), "dim_customer_keyed", db)
+    overwrite_table(star.keyed_dim_product(lines), "dim_product", db)
+    overwrite_table(star.keyed_dim_customer(lines), "dim_customer", db)
     for sql in (VIEW_FACT_SQL, VIEW_KPI_SQL, VIEW_TREND_SQL):
         spark.sql(sql.format(db=f"`{db}`"))
     return spark.table(f"`{db}`.v_fact_orders")
