@@ -208,3 +208,14 @@ def test_tables_outlive_the_catalog_that_created_them(spark):
     spark.sql("DROP TABLE survive_db.merged")
     merge_by_key(newer, "merged", ["id"], [F.col("version").desc()], database="survive_db")
     assert sorted(tuple(r) for r in spark.table("survive_db.merged").collect()) == [(1, "c", 9), (3, "z", 1)]
+
+
+def test_dashboard_over_the_published_fact_matches_the_computed_one(spark, small_dir):
+    from orderlake.plans import dashboard
+
+    warehouse.build_fact_orders(spark, small_dir, "dash_db")
+    stored = sorted(tuple(r) for r in dashboard.sales_report_from_table(
+        spark, "dash_db.fact_orders", "2020-01-01", "2023-06-30", ["Kitchen"]).collect())
+    computed = sorted(tuple(r) for r in dashboard.sales_report(
+        spark, small_dir, "2020-01-01", "2023-06-30", ["Kitchen"]).collect())
+    assert_same_rows(stored, computed, ordered=True)
