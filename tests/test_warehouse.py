@@ -97,6 +97,16 @@ def test_incremental_load_in_two_runs_equals_full_build(spark, odd_dir):
     assert_same_rows(rows(got), duck_rows(odd_dir, oracle_query("build_fact_orders")))
 
 
+def test_incremental_load_one_file_at_a_time(spark, small_dir):
+    landed = sources.order_lines(spark, small_dir)
+    returns, payloads = sources.order_returns(spark, small_dir), sources.catalog_payloads(spark, small_dir)
+    for _ in range(3):
+        assert incremental.load_new_files(spark, landed, returns, payloads, "inc_one", max_files=1) == 1
+    incremental.load_new_files(spark, landed, returns, payloads, "inc_one")
+    got = spark.table("inc_one.fact_orders_incremental").select(*incremental.FACT_COLUMNS)
+    assert_same_rows(rows(got), duck_rows(small_dir, oracle_query("build_fact_orders")))
+
+
 def test_incremental_rerun_of_a_loaded_file_changes_nothing(spark, small_dir):
     landed = sources.order_lines(spark, small_dir)
     returns, payloads = sources.order_returns(spark, small_dir), sources.catalog_payloads(spark, small_dir)
