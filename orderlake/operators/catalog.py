@@ -140,8 +140,11 @@ def catalog_history(items: DataFrame) -> DataFrame:
             .select("id", "valid_from", *HISTORY_VALUES, "valid_to", "is_current"))
 
 
-def catalog_for_join(catalog: DataFrame) -> DataFrame:
-    """Catalog columns as they are attached to order lines."""
-    return catalog.select("id", "title", "price", "description",
-                          F.col("category").alias("category_api"), "image",
-                          "rating_rate", "rating_count")
+JOIN_COLUMNS = ["id", "title", "price", "description", "category", "image", "rating_rate", "rating_count"]
+
+
+def catalog_for_join(catalog: DataFrame, clashing: set[str] = frozenset(), suffix: str = "_api") -> DataFrame:
+    """Catalog columns as they are attached to order lines; the names in
+    ``clashing`` (those the lines already use) get ``suffix``."""
+    return catalog.select(*[F.col(c).alias(c + suffix) if c in clashing else F.col(c)
+                            for c in JOIN_COLUMNS])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.catalog import catalog_for_join
+from orderlake.operators.catalog import JOIN_COLUMNS, catalog_for_join
 
 # Upper bound on rows for a side that is broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -54,17 +54,25 @@ def join_returns(lines: DataFrame, returns: DataFrame, *, broadcast_rows: int |
                  .drop("_r_order_id"))
 
 
-def join_catalog(lines: DataFrame, catalog: DataFrame, *,
+def join_catalog(lines: DataFrame, catalog: DataFrame, *, suffixes: tuple[str, str] = ("", "_api"),
                  broadcast_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add the catalog columns where ``product_name`` equals ``title`` exactly.
 
     ``catalog`` holds catalog items (``id``, ``title``, ``price``,
     ``description``, ``category``, ``image``, ``rating_rate``,
-    ``rating_count``); its ``category`` arrives as ``category_api``.
+    ``rating_count``).  A catalog column whose name the lines already use gets
+    the second suffix and the line's column the first, so with the default
+    ``("", "_api")`` the line keeps ``category`` and the object's arrives as
+    ``category_api``.  Skipped when either key is absent.
     """
     if "product_name" not in lines.columns or "title" not in catalog.columns:
         return lines
-    right = catalog_for_join(catalog)
+    left_suffix, right_suffix = suffixes
+    clashing = {c for c in JOIN_COLUMNS if c in lines.columns and c != "title"}
+    if left_suffix:
+        lines = lines.select(*[F.col(c).alias(c + left_suffix) if c in clashing else F.col(c)
+                               for c in lines.columns])
+    right = catalog_for_join(catalog, clashing, right_suffix)
     if broadcast_rows:
         right = broadcast_if_small(right, broadcast_rows, materialize=True)
     return lines.join(right, lines["product_name"].eqNullSafe(right["title"]), "left")

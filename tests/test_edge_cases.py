@@ -185,3 +185,10 @@ def test_parse_timestamps_keeps_missing_and_time_of_day(spark):
     assert got == [dt.datetime(2024, 1, 15, 23), dt.datetime(2024, 1, 16, 1, 30, 0, 1), None, None]
     custom = spark.createDataFrame([("15/01/2024 08:05",)], "d string")
     assert parse_timestamps(custom, ["d"], "dd/MM/yyyy HH:mm").first()[0] == dt.datetime(2024, 1, 15, 8, 5)
+
+
+def test_catalog_join_suffixes_are_configurable(spark, lines):
+    payloads = spark.createDataFrame(CATALOG_BODIES[:1], schemas.CATALOG_PAYLOADS)
+    df = lines([line(1, product_name="Desk", category="Furniture")])
+    out = join_catalog(df, cat.catalog_items(payloads), suffixes=("_x", "_y")).first()
+    assert (out.category_x, out.category_y) == ("Furniture", "office")
