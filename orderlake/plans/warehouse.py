@@ -21,7 +21,7 @@ from orderlake.operators.fact import build_fact
 from orderlake.plans.common import catalog, current, default_database
 from orderlake.session import ensure_database, job_dir, qualified
 from orderlake.sinks.files import write_csv
-from orderlake.sinks.tables import conform_schema, merge_by_key, overwrite_table, publish
+from orderlake.sinks.tables import conform_schema, merge_by_key, overwrite_table, publish, write_counted
 from orderlake.sources.files import read_csv
 
 # Coarse partition of tables merged by ``row_id``: new volume brings new,
@@ -119,8 +119,7 @@ def stage_raw_tables(spark: SparkSession, data_dir: str, database: str | None =
             replace_jdbc_table(df, jdbc_url, name, jdbc_properties or {})
             rows = df.count()
         else:
-            overwrite_table(df, name, db)
-            rows = spark.table(qualified(db, name)).count()
+            rows = write_counted(df, name, db)
         report.append((name, rows))
     return spark.createDataFrame(report, "table string, rows bigint")
 

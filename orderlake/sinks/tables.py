@@ -10,7 +10,7 @@ reliable checkpoint and written back with dynamic partition overwrite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,6 +100,14 @@ def overwrite_table(df: DataFrame, table: str, database: str | None = None,
     return save_table(df, table, database, partition_by, fmt, options)
 
 
+def write_counted(df: DataFrame, table: str, database: str | None = None) -> int:
+    """Replace ``table`` with ``df`` and return the rows written, counted by
+    an observation on the write itself rather than by a second scan."""
+    observation = Observation(f"rows_{table}")
+    save_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), table, database)
+    return int(observation.get["rows"])
+
+
 def publish(tables: dict[str, DataFrame | None], database: str | None = None,
             conform: bool = True) -> DataFrame:
     """Publish named tables one by one, skipping any that is None or empty.
@@ -118,9 +126,7 @@ def publish(tables: dict[str, DataFrame | None], database: str | None = None,
             report.append((name, "skipped_empty", 0))
             continue
         out = conform_schema(df, keep_decimals=True) if conform else df
-        overwrite_table(out, name, database)
-        rows = spark.table(qualified(database, name)).count()
-        report.append((name, "loaded", rows))
+        report.append((name, "loaded", write_counted(out, name, database)))
     if spark is None:
         spark = SparkSession.getActiveSession()
     return spark.createDataFrame(report, "table string, status string, rows bigint")
