@@ -42,6 +42,7 @@ def customer_rank_in_state(df: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_products_by_revenue(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the most revenue, with line and unit counts."""
     return (df.where(F.col("product_id").isNotNull())
               .groupBy("product_id")
               .agg(money_sum("sales").alias("revenue"),
@@ -52,6 +53,7 @@ def top_products_by_revenue(df: DataFrame, k: int = 10) -> DataFrame:
 
 
 def profit_margin_by_subcategory(df: DataFrame) -> DataFrame:
+    """Revenue, profit and margin per (category, sub_category)."""
     return (df.where(F.col("category").isNotNull() & F.col("sub_category").isNotNull())
               .groupBy("category", "sub_category")
               .agg(money_sum("sales").alias("revenue"), money_sum("profit").alias("profit"))
@@ -59,6 +61,7 @@ def profit_margin_by_subcategory(df: DataFrame) -> DataFrame:
 
 
 def ship_mode_performance(df: DataFrame) -> DataFrame:
+    """Lead-time and shipping-cost measures per (ship_mode, order_priority)."""
     lt = lead_time_days()
     return (df.where(F.col("ship_mode").isNotNull() & F.col("order_priority").isNotNull())
               .select("ship_mode", "order_priority", "shipping_cost", lt.alias("lt"))
@@ -71,6 +74,7 @@ def ship_mode_performance(df: DataFrame) -> DataFrame:
 
 
 def returns_rate_by_category(df: DataFrame, returns: DataFrame) -> DataFrame:
+    """Returned lines, their share and revenue per (category, sub_category)."""
     lines = (df.where(F.col("category").isNotNull() & F.col("sub_category").isNotNull())
                .select("category", "sub_category", "order_id", "sales"))
     flagged = returned_flag(lines, returns)
@@ -132,6 +136,7 @@ def trailing_revenue(df: DataFrame, days: int = 7) -> DataFrame:
 
 
 def monthly_revenue_growth(df: DataFrame) -> DataFrame:
+    """Monthly revenue, running total, previous month and growth; the window sees months only."""
     monthly = (df.where(F.col("order_date").isNotNull())
                  .groupBy(month_start().alias("month"))
                  .agg(money_sum("sales").alias("revenue")))
@@ -148,6 +153,7 @@ def monthly_revenue_growth(df: DataFrame) -> DataFrame:
 
 
 def yoy_category_growth(df: DataFrame) -> DataFrame:
+    """Revenue per (category, year) joined to the previous year's on an equi-join."""
     yearly = (df.where(F.col("order_date").isNotNull() & F.col("category").isNotNull())
                 .groupBy("category", year_of().alias("year"))
                 .agg(money_sum("sales").alias("revenue")))

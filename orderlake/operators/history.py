@@ -27,6 +27,7 @@ ATTRIBUTES = ["customer_name", "segment", "city", "state", "country"]
 
 
 def customer_history(lines: DataFrame, attributes: list[str] = ATTRIBUTES) -> DataFrame:
+    """Type-2 versions of ``attributes`` per customer id (see the module notes)."""
     values = F.struct(*[F.col(a) for a in attributes])
     base = (lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
                  .select("customer_id", "row_id", "order_date", *attributes)

@@ -22,59 +22,73 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profit_margin_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit and profit over revenue per category and sub-category."""
     return analytics.profit_margin_by_subcategory(current(spark, data_dir))
 
 
 def ship_mode_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead times, shipping cost and lines shipped before ordered, per ship mode and priority."""
     return analytics.ship_mode_performance(current(spark, data_dir))
 
 
 def returns_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of lines returned and the revenue they carry, per category and sub-category."""
     return analytics.returns_rate_by_category(current(spark, data_dir),
                                               sources.order_returns(spark, data_dir))
 
 
 def market_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per market, one column per year 2019 to 2024."""
     return analytics.market_year_pivot(current(spark, data_dir))
 
 
 def revenue_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose revenue is more than three standard deviations from the previous four weeks."""
     return analytics.revenue_anomaly_days(current(spark, data_dir))
 
 
 def trailing_7day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of every calendar day with its trailing seven-day total."""
     return analytics.trailing_revenue(current(spark, data_dir), 7)
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with running total and month-over-month growth."""
     return analytics.monthly_revenue_growth(current(spark, data_dir))
 
 
 def yoy_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category and year with growth over the category's previous year."""
     return analytics.yoy_category_growth(current(spark, data_dir))
 
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order id: lines, units, revenue, profit and whether it was returned."""
     return analytics.order_summary(current(spark, data_dir), sources.order_returns(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer id, as of 2025-01-01."""
     return analytics.customer_rfm(current(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by first-order month and how many buy again in each later month."""
     return analytics.cohort_retention(current(spark, data_dir))
 
 
 def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repeat customer: order days, mean and longest gap between them."""
     return analytics.repeat_purchase_interval(current(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines that landed more than 30 days after their order date."""
     return analytics.late_arrivals(current(spark, data_dir), 30)
 
 
 def region_manager_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and lines per sales region with the region's managers."""
     return analytics.region_manager_sales(current(spark, data_dir),
                                           sources.region_managers(spark, data_dir))
 

@@ -41,14 +41,17 @@ def filtered_kpis(spark: SparkSession, data_dir: str, start=FILTER_START, end=FI
 
 
 def trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, average line value and line count per calendar month."""
     return metrics.sales_trend(current(spark, data_dir), "month")
 
 
 def trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, average line value and line count per calendar day."""
     return metrics.sales_trend(current(spark, data_dir), "day")
 
 
 def trend_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, average line value and line count per calendar year."""
     return metrics.sales_trend(current(spark, data_dir), "year")
 
 
@@ -59,18 +62,22 @@ def trend_by_metric(spark: SparkSession, data_dir: str, grain: str = "Daily",
 
 
 def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with an order id per size bucket (Small, Mid, High), empty buckets as 0."""
     return metrics.order_size_distribution(current(spark, data_dir))
 
 
 def top_states(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
+    """The seven states with the most revenue."""
     return metrics.top_states(current(spark, data_dir), k)
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
+    """The seven customer names with the most order lines."""
     return metrics.top_customers(current(spark, data_dir), k)
 
 
 def revenue_share_top_states(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each of the five leading states' share of those five states' revenue."""
     return metrics.revenue_share_top_states(current(spark, data_dir), k)
 
 
@@ -88,14 +95,17 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_segments(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
+    """Segments by revenue with their line and distinct-customer counts."""
     return metrics.top_segments(current(spark, data_dir), k)
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, lines and revenue share per sub-category, category and in total."""
     return metrics.category_distribution(current(spark, data_dir))
 
 
 def order_efficiency(spark: SparkSession, data_dir: str, by: str = "segment") -> DataFrame:
+    """Lead-time mean, minimum and maximum and the returned share per segment."""
     return metrics.order_efficiency(current(spark, data_dir),
                                     sources.order_returns(spark, data_dir), by)
 

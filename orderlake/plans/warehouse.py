@@ -30,6 +30,7 @@ ROW_BLOCK = 100_000
 
 
 def row_block() -> F.Column:
+    """Block of 100,000 consecutive row ids, the partition of row-id-merged tables."""
     return F.floor(F.col("row_id") / F.lit(ROW_BLOCK)).cast("bigint")
 
 
@@ -147,14 +148,17 @@ def build_star_schema(spark: SparkSession, data_dir: str, database: str | None =
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (product_id, product_name, category, sub_category) of the current lines."""
     return star.dim_product(current(spark, data_dir))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer and delivery-place tuples of the current lines."""
     return star.dim_customer(current(spark, data_dir))
 
 
 def dim_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer names of the current lines."""
     return star.dim_people(current(spark, data_dir))
 
 

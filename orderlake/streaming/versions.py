@@ -107,8 +107,10 @@ def _plain(value):
 
 
 def signed(column: str) -> F.Column:
+    """A changelog value with the sign of its row (+1 counts, -1 retracts)."""
     return F.col("sign") * F.col(column)
 
 
 def signed_count(condition: F.Column) -> F.Column:
+    """Signed count of changelog rows meeting ``condition``."""
     return F.sum(F.when(condition, F.col("sign")).otherwise(0))
