@@ -13,9 +13,10 @@ chunks of one customer and one calendar day:
    in the data's span per customer), the predecessor of each chunk's first
    line is the previous chunk's last tuple, and a running sum of changes
    gives each chunk its version offset.
-3. Lines get ``version = offset + running changes within the chunk``; the
-   versions are aggregated, and each version's end comes from a join with the
-   next version number, not from a window over the customer.
+3. Lines collapse to runs within their chunk first, and runs get
+   ``version = offset + running changes within the chunk``; the versions
+   are aggregated, and each version's end comes from a join with the next
+   version number, not from a window over the customer.
 """
 
 from __future__ import annotations
@@ -43,10 +44,15 @@ def customer_history(lines: DataFrame, attributes: list[str] = ATTRIBUTES) -> Da
                               .otherwise(0))
                  .withColumn("_local_changes", F.sum("_local_change").over(running)))
 
-    chunks = (local.groupBy("customer_id", "_day")
-                   .agg(F.min_by("_t", F.struct("order_date", "row_id")).alias("_first_t"),
-                        F.max_by("_t", F.struct("order_date", "row_id")).alias("_last_t"),
-                        F.sum("_local_change").alias("_changes")))
+    # Lines collapse to runs within a chunk; only runs travel further.
+    runs = (local.groupBy("customer_id", "_day", "_local_changes")
+                 .agg(F.min_by("_t", F.struct("order_date", "row_id")).alias("_t"),
+                      F.min("order_date").alias("_from"),
+                      F.count(F.lit(1)).alias("_lines")))
+    chunks = (runs.groupBy("customer_id", "_day")
+                  .agg(F.min_by("_t", F.col("_local_changes")).alias("_first_t"),
+                       F.max_by("_t", F.col("_local_changes")).alias("_last_t"),
+                       F.max("_local_changes").alias("_changes")))
     by_day = Window.partitionBy("customer_id").orderBy("_day")
     chunks = (chunks.withColumn("_prev_last", F.lag("_last_t").over(by_day))
                     .withColumn("_starts_version",
@@ -58,14 +64,14 @@ def customer_history(lines: DataFrame, attributes: list[str] = ATTRIBUTES) -> Da
                     .select("customer_id", "_day", "_starts_version",
                             (F.col("_through") - F.col("_changes") - F.col("_starts_version")).alias("_offset")))
 
-    versioned = (local.join(chunks, ["customer_id", "_day"])
-                      .withColumn("version",
-                                  (F.col("_offset") + F.col("_starts_version") + F.col("_local_changes"))
-                                  .cast("bigint")))
+    versioned = (runs.join(chunks, ["customer_id", "_day"])
+                     .withColumn("version",
+                                 (F.col("_offset") + F.col("_starts_version") + F.col("_local_changes"))
+                                 .cast("bigint")))
     versions = (versioned.groupBy("customer_id", "version")
-                         .agg(F.min_by("_t", F.struct("order_date", "row_id")).alias("_v"),
-                              F.min("order_date").alias("valid_from"),
-                              F.count(F.lit(1)).alias("lines")))
+                         .agg(F.min_by("_t", F.col("_from")).alias("_v"),
+                              F.min("_from").alias("valid_from"),
+                              F.sum("_lines").alias("lines")))
     following = versions.select("customer_id", (F.col("version") - 1).alias("version"),
                                 F.col("valid_from").alias("valid_to"))
     return (versions.join(following, ["customer_id", "version"], "left")
