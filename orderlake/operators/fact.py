@@ -16,7 +16,6 @@ from orderlake.functions.columns import lead_time_days
 from orderlake.operators.enrich import join_catalog, join_returns
 
 FACT_COLUMNS = [f.name for f in schemas.FACT_ORDERS.fields]
-LINE_COLUMNS = [f.name for f in schemas.ORDER_LINES.fields]
 
 
 def build_fact(current: DataFrame, returns: DataFrame, catalog: DataFrame) -> DataFrame:

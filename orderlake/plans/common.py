@@ -31,7 +31,3 @@ def default_database(data_dir: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
     return f"orderlake_{digest}"
-
-
-def state_key(data_dir: str) -> str:
-    return default_database(data_dir).removeprefix("orderlake_")

@@ -192,3 +192,11 @@ def test_catalog_join_suffixes_are_configurable(spark, lines):
     df = lines([line(1, product_name="Desk", category="Furniture")])
     out = join_catalog(df, cat.catalog_items(payloads), suffixes=("_x", "_y")).first()
     assert (out.category_x, out.category_y) == ("Furniture", "office")
+
+
+def test_surrogate_key_column_is_added_per_row(spark):
+    from orderlake.operators.star import with_surrogate_key
+
+    df = spark.createDataFrame([("P1", "Desk"), ("P1", "Desk"), ("P1", None)], "product_id string, product_name string")
+    keys = [r.k for r in with_surrogate_key(df, "k", ["product_id", "product_name"]).collect()]
+    assert keys[0] == keys[1] != keys[2]
