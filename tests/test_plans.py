@@ -61,3 +61,20 @@ def test_result_does_not_depend_on_partitioning(spark, small_dir):
     many = metrics.kpis(current_lines(lines.repartition(13, "customer_id"))).first()
     assert one.total_orders == many.total_orders and one.unique_customers == many.unique_customers
     assert abs(one.total_revenue - many.total_revenue) < 1e-6
+
+
+def test_catalog_is_broadcast_after_its_size_check(spark, small_dir):
+    plan = plan_of(warehouse.fact(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
+
+
+def test_customer_history_never_windows_over_a_whole_customer_of_lines(spark, small_dir):
+    from orderlake.operators.history import customer_history
+    from orderlake.plans.common import current
+
+    plan = plan_of(customer_history(current(spark, small_dir)))
+    # Line-level windows are partitioned by customer and day; the per-customer
+    # window runs over the day-level aggregate only.
+    assert "hashpartitioning(customer_id#" in plan
+    line_windows = [part for part in plan.split("Window [") if "_local_changes" in part.split("]")[0]]
+    assert line_windows and all("_day" in part.split("\n")[0] for part in line_windows)
