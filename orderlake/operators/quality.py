@@ -119,7 +119,7 @@ def catalog_match_normalized(lines: DataFrame, catalog: DataFrame) -> DataFrame:
                          F.coalesce("normalized_matches", F.lit(0)).cast("bigint").alias("normalized_matches")))
 
 
-def _checks(frame: DataFrame, exprs: dict[str, F.Column]) -> DataFrame:
+def _check_rows(frame: DataFrame, exprs: dict[str, F.Column]) -> DataFrame:
     """One aggregation over ``frame``, reshaped to (check, value) rows."""
     row = frame.agg(*[e.cast("bigint").alias(name) for name, e in exprs.items()])
     pairs = F.array(*[F.struct(F.lit(name).alias("check"), F.col(name).alias("value")) for name in exprs])
@@ -132,14 +132,14 @@ def data_quality_report(landed: DataFrame, current: DataFrame, returns: DataFram
     copies = landed.groupBy("row_id", "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
     per_id = copies.groupBy("row_id").agg(F.count(F.lit(1)).alias("_versions"),
                                           F.sum("_n").alias("_rows"))
-    landed_checks = _checks(per_id, {
+    landed_checks = _check_rows(per_id, {
         "rows": F.sum("_rows"),
         "current_rows": F.count(F.lit(1)),
         "exact_copies": F.sum("_rows") - F.sum("_versions"),
         "redelivered_ids": F.count_if(F.col("_versions") > 1),
     })
     null_cols = ["order_id", "order_date", "ship_date", "sales", "customer_name", "state", "product_name"]
-    current_checks = _checks(current, {
+    current_checks = _check_rows(current, {
         **{f"null_{c}": F.count_if(F.col(c).isNull()) for c in null_cols},
         "negative_lead_time": F.count_if(F.col("ship_date") < F.col("order_date")),
         "nonpositive_sales": F.count_if(F.col("sales") <= 0),
@@ -147,8 +147,8 @@ def data_quality_report(landed: DataFrame, current: DataFrame, returns: DataFram
     known = order_ids(landed)
     orphan_count = (returns.where(F.col("order_id").isNotNull())
                            .join(known, "order_id", "left_anti"))
-    return_checks = _checks(returns, {"returns_rows": F.count(F.lit(1))})
-    orphan_checks = _checks(orphan_count, {"orphan_returns": F.count(F.lit(1))})
-    rejected_checks = _checks(rejected_payloads(payloads), {"rejected_payloads": F.count(F.lit(1))})
+    return_checks = _check_rows(returns, {"returns_rows": F.count(F.lit(1))})
+    orphan_checks = _check_rows(orphan_count, {"orphan_returns": F.count(F.lit(1))})
+    rejected_checks = _check_rows(rejected_payloads(payloads), {"rejected_payloads": F.count(F.lit(1))})
     parts = [landed_checks, current_checks, return_checks, orphan_checks, rejected_checks]
     return reduce(DataFrame.unionByName, parts)
