@@ -134,3 +134,21 @@ def test_demand_forecast_beats_flat_mean(spark, small_dir):
         model_err += abs(actual.get((r.sub_category, r.month), 0) - r.forecast_units)
     assert len(forecast) == 6 * len(subcats)
     assert model_err < flat_err
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_return_risk_scores_rank_returned_orders_higher(spark, small_dir, odd_dir, which):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    from orderlake import sources
+
+    data_dir = small_dir if which == "small" else odd_dir
+    scores = models.return_risk_model(spark, data_dir)
+    returned = (sources.order_returns(spark, data_dir)
+                .where(F.col("order_id").isNotNull() & F.col("returned").isNotNull())
+                .select("order_id").distinct().withColumn("label", F.lit(1.0)))
+    labelled = scores.join(returned, "order_id", "left").fillna(0.0, ["label"])
+    assert labelled.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(labelled)
+    assert auc >= 0.6
