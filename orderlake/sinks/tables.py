@@ -172,7 +172,8 @@ def merge_by_key(incoming: DataFrame, table: str, keys: list[str], order_cols: l
 def replace_key_groups(incoming: DataFrame, table: str, keys: list[str], database: str | None = None,
                        bucket_col: str = "key_bucket", buckets: int = 64) -> str:
     """Replace, in ``table``, every row whose key appears in ``incoming`` by
-    the incoming rows of that key; rows of other keys stay as they are.
+    the incoming rows of that key (null equal to null); rows of other keys
+    stay as they are.
 
     The table is partitioned by a hash bucket of the key, and only buckets
     holding incoming keys are read back and rewritten (dynamic partition
@@ -190,8 +191,12 @@ def replace_key_groups(incoming: DataFrame, table: str, keys: list[str], databas
     stored = spark.table(name)
     columns = stored.columns
     touched = incoming.select(bucket_col).distinct()
-    kept = (stored.join(touched, bucket_col, "left_semi")
-                  .join(incoming.select(*keys).distinct(), keys, "left_anti"))
+    replaced = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
+    same_key = None
+    for k in keys:
+        cond = stored[k].eqNullSafe(replaced[f"_new_{k}"])
+        same_key = cond if same_key is None else same_key & cond
+    kept = stored.join(touched, bucket_col, "left_semi").join(replaced, same_key, "left_anti")
     merged = kept.select(*columns).unionByName(incoming.select(*columns)).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .insertInto(name, overwrite=True))
