@@ -43,19 +43,15 @@ def build_session(master: str = "local[*]", app_name: str = "orderlake",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
-    It is read from ``spark.checkpoint.dir``; when that is unset (a local
-    session in a test) the warehouse folder is used and registered as the
-    checkpoint folder, so ``DataFrame.checkpoint()`` works everywhere.
+    It is read from ``spark.checkpoint.dir``.  When that is unset (a local
+    session), a folder under the warehouse is used.  Either way the folder is
+    registered with the SparkContext, so ``DataFrame.checkpoint()`` works.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_orderlake_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", base)
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(base)
-    except Exception:  # remote sessions have no SparkContext; the conf is enough there
-        pass
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 

@@ -30,8 +30,6 @@ def spark():
         "local[4]", app_name="orderlake-tests", shuffle_partitions=8,
         extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse",
                "spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
