@@ -137,3 +137,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share: floa
     taken = F.when(ranked[size] == 0, 1).otherwise(plan["_copies"] + (ranked[rank] < plan[extra]).cast("int"))
     return ranked.join(plan, same).select(*[ranked[c] for c in docs.columns], plan["_source_size"].alias(whole),
                                           plan["_target"].alias(target), taken.cast("bigint").alias(copies))
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: every document as many times as ``mix`` takes it."""
+    found = mix(docs, **options)
+    copies = found.columns[-1]
+    return found.withColumn(copies, F.explode(F.array_repeat(F.lit(1), F.col(copies).cast("int")))).select(*docs.columns)

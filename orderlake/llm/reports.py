@@ -12,7 +12,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import exact_dedup, language, licenses, mixing, packing, token_files
+from orderlake.llm import (
+    exact_dedup,
+    fingerprints,
+    language,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    personal_data,
+    secrets,
+    spans,
+    token_files,
+)
 from orderlake.session import job_dir
 
 
@@ -64,3 +76,36 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     profiles = language.learn_profiles(docs.where(~F.col("held_out")))
     return language.identify_language(docs.drop("lang"), profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials and random-looking strings of every document."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    found = secrets.scan_secrets(docs, secrets.learn_ratios(secrets.label_strings(docs)))
+    return found.select("doc_id", *[spans.count_of("secrets", kind).alias(f"n_{kind}") for kind in secrets.KINDS],
+                        F.sha2(spans.as_text("secrets", secrets.KINDS).cast("binary"), 256).alias("base_sha256"),
+                        spans.as_text("secrets").alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and its half-edited copy, and their likeness."""
+    docs = documents(spark, data_dir)
+    found = fingerprints.compare_with_next(docs, fingerprints.learn_lexicon(docs))
+    return found.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+                        "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    found = personal_data.scan_personal_data(docs, personal_data.learn_trees(docs))
+    base = F.filter("personal_data", lambda span: span["score"].isNull())
+    return found.select("doc_id", *[spans.count_of(base, kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+                        F.sha2(spans.as_text(base).cast("binary"), 256).alias("base_sha256"),
+                        spans.as_text("personal_data").alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, on shingles of four words."""
+    found = near_dedup.near_duplicates(documents(spark, data_dir), words=4, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
