@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from orderlake.session import shared_dir
 
-MAX_ROUNDS = 64
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -30,8 +28,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
               .withColumn("m", F.least("m", "src")))
     return (adj.join(low, "src")
                .where(F.col("dst") > F.col("src"))
-               .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-               .distinct())
+               .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -48,16 +45,15 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
     Edges always point to a smaller node, so such a forest is a fixpoint of
     both steps and each star's centre is the least node of its component.
-    One small job answers it.
+    One aggregation over the edges' ends answers it.
     """
-    centres = edges.select(F.col("src").alias("dst")).distinct()
-    chained = edges.join(centres, "dst", "left_semi").select("src")
-    forked = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("src")
-    return chained.unionByName(forked).isEmpty()
+    ends = (edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in"))
+                 .unionByName(edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("in"))))
+    degrees = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("in").alias("in"))
+    return degrees.where((F.col("out") > 1) | ((F.col("out") == 1) & (F.col("in") == 1))).isEmpty()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the least node id of its component.
 
     ``edges`` has string or numeric columns ``src`` and ``dst``; ``nodes``
@@ -67,13 +63,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     shared_dir(edges.sparkSession)
     current = (edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()
                            & (F.col("src") != F.col("dst")))
-                    .select("src", "dst").distinct().checkpoint())
-    for _ in range(max_rounds):
+                    .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                    .distinct().checkpoint())
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint()
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labelled = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = (current.select(F.col("dst").alias("node"))
                     .unionByName(current.select(F.col("src").alias("node")))
