@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import running_total, stored
-from orderlake.llm.tokens import encoder, slices, text_list
+from orderlake.llm.tokens import TEXTS, encoder, slices, text_list
 
 
 def fill_exactly(counts: dict[int, int], capacity: int) -> dict[int, int] | None:
@@ -129,7 +129,7 @@ def _tokenize(tokenizer_path: str, end_id: int) -> Callable[[Iterator[pa.RecordB
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_path).encode, np.array([end_id], "<u4").tobytes()
         narrow = encoder(tokenizer_path).tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16
-        for batch in slices(batches):
+        for batch in slices(batches, TEXTS):
             ids = [x + end for x in encode(text_list(batch.column(1)))]
             sizes = [len(x) // 4 for x in ids]
             if narrow:  # half the bytes to store and shuffle

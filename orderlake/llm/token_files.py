@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import stored
-from orderlake.llm.tokens import encoder, slices, text_list
+from orderlake.llm.tokens import TEXTS, encoder, slices, text_list
 
 MARK = b"IDPLANES"
 BLOCK_IDS = 65_536
@@ -129,7 +129,7 @@ def _write_part(folder: str, tokenizer_path: str, end_id: int,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = None
         encode, end = encoder(tokenizer_path).encode, np.array([end_id], "<u4").tobytes()
-        for batch in slices(batches):
+        for batch in slices(batches, TEXTS):
             if writer is None:
                 path = posixpath.join(folder, f"part-{uuid.uuid4().hex}.ids")
                 files, name = _open(path)

@@ -17,7 +17,11 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _WORD = "[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ɏ]++(?=[ \n.,|]|$)"
 
 # Encoded pieces that a process remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 900_000
+# Unseen pieces that one call encodes.
+JOINED = 1_000
+# Texts that are encoded together; fewer calls for unseen pieces, but more text held at a time.
+TEXTS = 1_024
 
 
 class TextEncoder:
@@ -44,38 +48,44 @@ class TextEncoder:
         elif config["model"].get("end_of_word_suffix") and not self._ids(" \n"):
             self.pieces = re.compile(f"{_WORD}|[^ \n\t\r]+")
             self.separator = " \0 "
+        if self.pieces is not None:
+            self.separator_id = np.frombuffer(self._ids(self.separator), "<u4")[0]
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return self._all_ids([text])[0]
+
+    def _all_ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> None:
-        """Encode unseen pieces in one call, joined by a separator that has an id of its own."""
+        """Encode unseen pieces, many in one call, joined by a separator that has an id of its own."""
         mark = self.separator.strip(" ")
         joined = [p for p in new if mark not in p and not p.isspace()]
-        for piece in set(new).difference(joined):
-            self.known[piece] = self._ids(piece)
-        if not joined:
-            return
-        raw = self._ids(self.separator.join(joined))
-        cuts = 4 * np.flatnonzero(np.frombuffer(raw, "<u4") == np.frombuffer(self._ids(self.separator), "<u4")[0])
-        starts, ends = [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)]
-        if len(starts) != len(joined):  # a piece holds the separator's id
-            self.known.update((piece, self._ids(piece)) for piece in joined)
-            return
-        self.known.update((piece, raw[a:b]) for piece, a, b in zip(joined, starts, ends))
+        if len(joined) < len(new):
+            alone = list(set(new).difference(joined))
+            self.known.update(zip(alone, self._all_ids(alone)))
+        groups = [joined[at:at + JOINED] for at in range(0, len(joined), JOINED)]
+        for group, raw in zip(groups, self._all_ids([self.separator.join(g) for g in groups])):
+            cuts = 4 * np.flatnonzero(np.frombuffer(raw, "<u4") == self.separator_id)
+            starts, ends = [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)]
+            if len(starts) == len(group):
+                self.known.update((piece, raw[a:b]) for piece, a, b in zip(group, starts, ends))
+            else:  # a piece holds the separator's id
+                self.known.update(zip(group, self._all_ids(group)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.pieces is None:
-            return [self._ids(t) for t in texts]
+            return self._all_ids(texts)
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [self.pieces.findall(t) for t in texts]
-        new = list(dict.fromkeys(p for pieces in split for p in pieces if p not in self.known))
+        new = set().union(*split).difference(self.known)
         if new:
-            self._learn(new)
-        known = self.known
-        return [b"".join([known[p] for p in pieces]) for pieces in split]
+            self._learn(list(new))
+        find = self.known.__getitem__
+        return [b"".join(map(find, pieces)) for pieces in split]
 
 
 _encoders: dict[str, TextEncoder] = {}
