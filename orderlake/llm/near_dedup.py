@@ -159,23 +159,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_sign(words), "doc_id bigint, n bigint, set_key binary, bands array<bigint>"),
                     "signatures")
-    classes = stored(signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node")), "classes")
-    members = (signed.join(classes, (signed["set_key"] == classes["set_key"]) & (signed["doc_id"] == classes["node"]))
-                     .select("node", F.explode("bands").alias("bucket")))
+    same = signed.where("set_key is not null").groupBy("set_key")
+    members = same.agg(F.min(F.struct("doc_id", "bands")).alias("least")).select(
+        F.col("least.doc_id").alias("node"), F.explode("least.bands").alias("bucket"))
     firsts = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(members.join(firsts.select("bucket", "first"), "bucket"), "buckets")
     sets = stored(texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
                        .dropDuplicates(["doc_id"])
                        .mapInArrow(_sets(words), "node bigint, shingles array<bigint>, places array<bigint>"), "sets")
     stars = members.where("first < node").select(F.col("first").alias("src"), F.col("node").alias("dst")).distinct()
-    links = stored(_confirm(stars, sets, percent), "links")
-    components = stored(connected_components(links), "components")
+    links = _confirm(stars, sets, percent)
+    components = connected_components(links)
 
     placed = members.join(components, "node", "left").select(
         "node", "bucket", F.coalesce("component", "node").alias("component"))
     more = stored(_confirm(_open_pairs(placed, sets, percent), sets, percent), "more_links")
     if not more.isEmpty():
-        components = stored(connected_components(links.unionByName(more)), "components")
+        stars = components.where("node != component").select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        components = connected_components(stars.unionByName(more))
+    classes = same.agg(F.min("doc_id").alias("node"))
     return (signed.join(classes, "set_key", "left").join(components, "node", "left")
                   .select("doc_id", F.col("n").alias("n_shingles"),
                           F.coalesce("component", "node", "doc_id").alias("component_id")))
