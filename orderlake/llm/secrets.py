@@ -41,6 +41,8 @@ PLACES = len(ALPHABET) + 1
 
 # Natural logarithm of the likelihood ratio, per character, from which a string counts as random.
 MIN_RATIO = 1.0
+# Sightings that the share of single characters is worth against pairs.
+PRIOR = 10
 # Documents that the samples are taken from, about.
 SAMPLE_DOCS = 20_000
 
@@ -108,8 +110,11 @@ def learn_ratios(samples: DataFrame) -> np.ndarray:
         counts[r.kind, r.pair] = r.n
     if not counts.any(axis=1).all():
         return np.zeros(PLACES * PLACES)
-    counts = counts.reshape(2, PLACES, PLACES) + 1
-    likely = np.log(counts / counts.sum(axis=2, keepdims=True))
+    counts = counts.reshape(2, PLACES, PLACES)
+    # Rarely seen pairs fall back on how common the second character is.
+    single = counts.sum(axis=1, keepdims=True) + 1
+    single /= single.sum(axis=2, keepdims=True)
+    likely = np.log((counts + PRIOR * single) / (counts.sum(axis=2, keepdims=True) + PRIOR))
     return (likely[1] - likely[0]).ravel()
 
 
