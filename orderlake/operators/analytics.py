@@ -249,7 +249,6 @@ def region_manager_sales(df: DataFrame, managers: DataFrame) -> DataFrame:
     """Revenue and lines per region with the region's managers from the
     People sheet (trimmed, distinct, sorted, joined with ``, ``)."""
     from orderlake.functions.columns import normalize_columns
-    from orderlake.operators.enrich import broadcast_if_small
 
     people = normalize_columns(managers)
     person = F.regexp_replace(F.col("person"), r"^\s+|\s+$", "")
@@ -259,6 +258,5 @@ def region_manager_sales(df: DataFrame, managers: DataFrame) -> DataFrame:
     sales = (df.where(F.col("region").isNotNull())
                .groupBy("region")
                .agg(F.count(F.lit(1)).alias("lines"), money_sum("sales").alias("revenue")))
-    names = broadcast_if_small(names, 100_000)
     return (sales.join(names, sales["region"] == names["_mregion"], "left")
                  .select("region", "lines", "revenue", "managers"))

@@ -24,7 +24,7 @@ PAYLOAD_COLUMNS = ["payload_id", "source_url", "fetched_at"]
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``objects`` (the parsed array, null when unusable) and ``reason``
     (``status``, ``parse`` or null for a usable response)."""
-    body = F.trim(F.col("body"))
+    body = F.btrim(F.col("body"), F.lit(" \t\r\n"))  # white space as JSON defines it
     parsed = F.from_json(body, T.ArrayType(schemas.CATALOG_OBJECT))
     looks_like_array = F.startswith(body, F.lit("[")) & F.endswith(body, F.lit("]"))
     parse_ok = F.coalesce(

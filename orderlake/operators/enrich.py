@@ -2,10 +2,9 @@
 
 Both are left joins that keep every order line and every matching record, so
 a key repeated on the right multiplies the line, and a null key matches a
-null key (``<=>``).  The right sides are checked for size before any
-broadcast: the catalog grows with products only and is normally broadcast;
-the returns grow with orders and fall back to a shuffle join, where adaptive
-execution splits skewed partitions (for example the null-key partition).
+null key (``<=>``).  Adaptive execution broadcasts a right side whose size in
+bytes allows it; otherwise the join shuffles, and skewed partitions (for
+example the null-key one) are split.
 """
 
 from __future__ import annotations
@@ -15,32 +14,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.catalog import JOIN_COLUMNS, catalog_for_join
 
-# Upper bound on rows for a side that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has no more than ``rows`` rows; stops counting past the bound."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                       materialize: bool = False) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    With ``materialize`` the side is first checkpointed to the shared folder,
-    so an expensive side (parsed JSON, for example) is computed once for both
-    the check and the join.
-    """
-    if materialize:
-        from orderlake.session import shared_dir
-
-        shared_dir(df.sparkSession)
-        df = df.checkpoint()
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def join_returns(lines: DataFrame, returns: DataFrame, *, broadcast_rows: int | None = None) -> DataFrame:
+def join_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Add ``returned`` from the Returns sheet, matching ``order_id`` exactly.
 
     Skipped (lines returned unchanged) when either side lacks ``order_id``.
@@ -48,14 +23,11 @@ def join_returns(lines: DataFrame, returns: DataFrame, *, broadcast_rows: int |
     if "order_id" not in lines.columns or "order_id" not in returns.columns:
         return lines
     right = returns.select(F.col("order_id").alias("_r_order_id"), F.col("returned"))
-    if broadcast_rows:
-        right = broadcast_if_small(right, broadcast_rows)
     return (lines.join(right, lines["order_id"].eqNullSafe(right["_r_order_id"]), "left")
                  .drop("_r_order_id"))
 
 
-def join_catalog(lines: DataFrame, catalog: DataFrame, *, suffixes: tuple[str, str] = ("", "_api"),
-                 broadcast_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_catalog(lines: DataFrame, catalog: DataFrame, *, suffixes: tuple[str, str] = ("", "_api")) -> DataFrame:
     """Add the catalog columns where ``product_name`` equals ``title`` exactly.
 
     ``catalog`` holds catalog items (``id``, ``title``, ``price``,
@@ -73,8 +45,6 @@ def join_catalog(lines: DataFrame, catalog: DataFrame, *, suffixes: tuple[str, s
         lines = lines.select(*[F.col(c).alias(c + left_suffix) if c in clashing else F.col(c)
                                for c in lines.columns])
     right = catalog_for_join(catalog, clashing, right_suffix)
-    if broadcast_rows:
-        right = broadcast_if_small(right, broadcast_rows, materialize=True)
     return lines.join(right, lines["product_name"].eqNullSafe(right["title"]), "left")
 
 

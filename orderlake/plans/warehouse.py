@@ -25,12 +25,12 @@ from orderlake.sinks.tables import conform_schema, merge_by_key, overwrite_table
 from orderlake.sources.files import read_csv
 
 # Coarse partition of tables merged by ``row_id``: new volume brings new,
-# larger row ids, so a batch touches few of these buckets.
-ROW_BLOCK = 100_000
+# larger row ids, so a batch touches few of these buckets, about 100 MB each.
+ROW_BLOCK = 2_000_000
 
 
 def row_block() -> F.Column:
-    """Block of 100,000 consecutive row ids, the partition of row-id-merged tables."""
+    """Block of consecutive row ids, the partition of row-id-merged tables."""
     return F.floor(F.col("row_id") / F.lit(ROW_BLOCK)).cast("bigint")
 
 
@@ -180,9 +180,9 @@ CREATE OR REPLACE VIEW {db}.v_fact_orders AS
 SELECT f.row_id, f.order_date, f.sales,
        f.product_key, p.product_id, p.product_name, p.category, p.sub_category,
        f.customer_key, c.customer_id, c.customer_name, c.segment, c.city, c.state, c.country
-FROM {db}.fact_keyed f
-JOIN {db}.dim_product p ON f.product_key = p.product_key
-JOIN {db}.dim_customer c ON f.customer_key = c.customer_key
+FROM {db}.view_lines f
+JOIN {db}.view_products p ON f.product_key = p.product_key
+JOIN {db}.view_customers c ON f.customer_key = c.customer_key
 """
 
 VIEW_KPI_SQL = """
@@ -191,7 +191,7 @@ SELECT count(1) AS total_orders,
        CAST(coalesce(sum(sales), 0) AS DOUBLE) AS total_revenue,
        try_divide(CAST(sum(sales) AS DOUBLE), count(sales)) AS avg_order_value,
        count(DISTINCT customer_name) AS unique_customers
-FROM {db}.fact_keyed
+FROM {db}.view_lines
 """
 
 VIEW_TREND_SQL = """
@@ -200,7 +200,7 @@ SELECT trunc(CAST(order_date AS DATE), 'MM') AS month,
        CAST(coalesce(sum(sales), 0) AS DOUBLE) AS revenue,
        try_divide(CAST(sum(sales) AS DOUBLE), count(sales)) AS avg_order_value,
        count(order_id) AS orders
-FROM {db}.fact_keyed
+FROM {db}.view_lines
 WHERE order_date IS NOT NULL
 GROUP BY 1
 """
@@ -209,13 +209,15 @@ GROUP BY 1
 def analytical_views(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Publish keyed fact and dimensions and create the catalog views: the
     fact joined to its dimensions by surrogate key, the KPIs and the monthly
-    trend.  Returns the rows of the joined fact view."""
+    trend.  Returns the rows of the joined fact view.
+
+    The views have tables of their own, which no other job replaces."""
     db = database or default_database(data_dir)
     lines = current(spark, data_dir)
     keyed = star.with_star_keys(lines)
-    overwrite_table(keyed, "fact_keyed", db)
-    overwrite_table(star.keyed_dim_product(lines), "dim_product", db)
-    overwrite_table(star.keyed_dim_customer(lines), "dim_customer", db)
+    overwrite_table(keyed, "view_lines", db)
+    overwrite_table(star.keyed_dim_product(lines), "view_products", db)
+    overwrite_table(star.keyed_dim_customer(lines), "view_customers", db)
     for sql in (VIEW_FACT_SQL, VIEW_KPI_SQL, VIEW_TREND_SQL):
         spark.sql(sql.format(db=f"`{db}`"))
     return spark.table(f"`{db}`.v_fact_orders")

@@ -4,12 +4,14 @@ Tables live in the session's catalog (its warehouse folder on the cluster's
 shared storage).  Spark has no MERGE for plain Parquet tables, so
 ``merge_by_key`` rewrites only what a batch touches: the target is
 partitioned by a coarse bucket of the key, the touched buckets are read back
-(partition pruning), merged with the new rows, cut from their lineage with a
-reliable checkpoint and written back with dynamic partition overwrite.
+(partition pruning) and merged with the new rows, and ``replace_partitions``
+puts them in place of the old ones.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,6 +134,63 @@ def publish(tables: dict[str, DataFrame | None], database: str | None = None,
     return spark.createDataFrame(report, "table string, status string, rows bigint")
 
 
+def _pending_folder(spark: SparkSession, database: str | None, table: str) -> str:
+    """Where replacements of a table's partitions are kept until they are in place."""
+    return f"{table_location(spark, database, table)}__replacements"
+
+
+def _put_in_place(spark: SparkSession, database: str | None, table: str, folder: str) -> None:
+    name, location = qualified(database, table), table_location(spark, database, table)
+    partitions = [c.name for c in spark.catalog.listColumns(f"{database}.{table}" if database else table) if c.isPartition]
+    rows = spark.read.schema(spark.table(name).schema).parquet(f"{folder}/rows")
+    # One task, and so one file, for each partition unless it is large.
+    (rows.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(location))
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/done")
+    done.getFileSystem(spark._jsc.hadoopConfiguration()).create(done).close()
+
+
+def replace_partitions(rows: DataFrame, table: str, database: str | None = None) -> None:
+    """Replace the partitions of ``table`` that ``rows`` has; all others stay.
+
+    The rows are written beside the table first.  If the job stops while they
+    are put in place, ``stored_table`` finishes the replacement.
+    """
+    spark = rows.sparkSession
+    folder = f"{_pending_folder(spark, database, table)}/{uuid.uuid4().hex}"
+    rows.select(*spark.table(qualified(database, table)).columns).write.parquet(f"{folder}/rows")
+    _put_in_place(spark, database, table, folder)
+    own = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/rows")
+    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
+def stored_table(spark: SparkSession, database: str | None, table: str) -> DataFrame | None:
+    """The table, or None if there is none yet.  Replacements that an earlier
+    job had written but not put in place are finished first."""
+    if not table_exists(spark, database, table):
+        return None
+    root = _pending_folder(spark, database, table)
+    if _holds_data(spark, root):
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        files = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        folders = sorted((f.getModificationTime(), f.getPath().toString()) for f in files.listStatus(path(root)))
+        for _, folder in folders:
+            if files.exists(path(f"{folder}/rows/_SUCCESS")) and not files.exists(path(f"{folder}/done")):
+                _put_in_place(spark, database, table, folder)
+    return spark.table(qualified(database, table))
+
+
+def touched_partitions(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
+    """The stored rows in partitions that ``incoming`` has.  A literal range
+    prunes the scan whatever join follows."""
+    low, high = incoming.agg(F.min(column), F.max(column)).first()
+    same = incoming.select(column).distinct()
+    return stored.where(F.col(column).between(low, high) | F.col(column).isNull()) \
+                 .join(same.withColumnRenamed(column, "_touched"), F.col(column).eqNullSafe(F.col("_touched")), "left_semi")
+
+
 def merge_by_key(incoming: DataFrame, table: str, keys: list[str], order_cols: list,
                  database: str | None = None, bucket_col: str | None = None,
                  bucket_expr: F.Column | None = None) -> str:
@@ -147,25 +206,22 @@ def merge_by_key(incoming: DataFrame, table: str, keys: list[str], order_cols: l
     shared_dir(spark)
     if bucket_col:
         incoming = incoming.withColumn(bucket_col, bucket_expr)
-    if not table_exists(spark, database, table):
+    stored = stored_table(spark, database, table)
+    if stored is None:
         save_table(latest_by_key(incoming, keys, order_cols), table, database,
                    [bucket_col] if bucket_col else None)
         return name
-    stored = spark.table(name)
     columns = stored.columns
     if bucket_col:
-        touched = incoming.select(bucket_col).distinct()
-        stored = stored.join(touched, bucket_col, "left_semi")
+        incoming = incoming.checkpoint()
+        stored = touched_partitions(stored, incoming, bucket_col)
     merged = latest_by_key(stored.unionByName(incoming.select(*columns)), keys, order_cols)
-    # The merged rows are read from the table being replaced; a reliable
-    # checkpoint in the shared folder materializes them first.
-    merged = merged.checkpoint(eager=True)
     if bucket_col:
-        (merged.select(*columns).write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic")
-               .insertInto(name, overwrite=True))
+        replace_partitions(merged, table, database)
     else:
-        save_table(merged.select(*columns), table, database)
+        # The merged rows are read from the table being replaced, so they are
+        # written to the shared folder first.
+        save_table(merged.select(*columns).checkpoint(eager=True), table, database)
     return name
 
 
@@ -185,19 +241,18 @@ def replace_key_groups(incoming: DataFrame, table: str, keys: list[str], databas
     name = qualified(database, table)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     incoming = incoming.withColumn(bucket_col, bucket)
-    if not table_exists(spark, database, table):
+    stored = stored_table(spark, database, table)
+    if stored is None:
         save_table(incoming, table, database, [bucket_col])
         return name
-    stored = spark.table(name)
     columns = stored.columns
-    touched = incoming.select(bucket_col).distinct()
+    incoming = incoming.checkpoint()
+    stored = touched_partitions(stored, incoming, bucket_col)
     replaced = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
     same_key = None
     for k in keys:
         cond = stored[k].eqNullSafe(replaced[f"_new_{k}"])
         same_key = cond if same_key is None else same_key & cond
-    kept = stored.join(touched, bucket_col, "left_semi").join(replaced, same_key, "left_anti")
-    merged = kept.select(*columns).unionByName(incoming.select(*columns)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .insertInto(name, overwrite=True))
+    kept = stored.join(replaced, same_key, "left_anti")
+    replace_partitions(kept.select(*columns).unionByName(incoming.select(*columns)), table, database)
     return name

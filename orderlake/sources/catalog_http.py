@@ -43,6 +43,7 @@ class CatalogPagesReader(DataSourceReader):
 
     def read(self, partition):
         import datetime as dt
+        import http.client
         import time
         import urllib.error
         import urllib.request
@@ -57,7 +58,7 @@ class CatalogPagesReader(DataSourceReader):
                     body = resp.read().decode("utf-8", errors="replace")
             except urllib.error.HTTPError as err:
                 status, body = err.code, err.read().decode("utf-8", errors="replace")
-            except (urllib.error.URLError, OSError, TimeoutError) as err:
+            except (urllib.error.URLError, http.client.HTTPException, OSError, TimeoutError) as err:
                 status, body = 0, f"{type(err).__name__}: {err}"
             if status not in RETRY_STATUS and status != 0:
                 break

@@ -63,9 +63,9 @@ def test_result_does_not_depend_on_partitioning(spark, small_dir):
     assert abs(one.total_revenue - many.total_revenue) < 1e-6
 
 
-def test_catalog_is_broadcast_after_its_size_check(spark, small_dir):
-    plan = plan_of(warehouse.fact(spark, small_dir))
-    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
+def test_catalog_broadcast_is_left_to_adaptive_execution(spark, small_dir):
+    joined = warehouse.fact(spark, small_dir)
+    assert "ResolvedHint" not in joined._jdf.queryExecution().analyzed().toString()
 
 
 def test_customer_history_never_windows_over_a_whole_customer_of_lines(spark, small_dir):

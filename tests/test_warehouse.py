@@ -100,8 +100,10 @@ def test_incremental_load_in_two_runs_equals_full_build(spark, odd_dir):
 def test_incremental_load_one_file_at_a_time(spark, small_dir):
     landed = sources.order_lines(spark, small_dir)
     returns, payloads = sources.order_returns(spark, small_dir), sources.catalog_payloads(spark, small_dir)
-    for _ in range(3):
-        assert incremental.load_new_files(spark, landed, returns, payloads, "inc_one", max_files=1) == 1
+    first = [r[0] for r in landed.groupBy("source_file").agg(F.max("loaded_at").alias("m")).orderBy("m").limit(3)
+             .select("source_file").collect()]
+    assert incremental.load_new_files(spark, landed.where(F.col("source_file").isin(first)), returns, payloads,
+                                      "inc_one", files_at_once=1) == 3
     incremental.load_new_files(spark, landed, returns, payloads, "inc_one")
     got = spark.table("inc_one.fact_orders_incremental").select(*incremental.FACT_COLUMNS)
     assert_same_rows(rows(got), duck_rows(small_dir, oracle_query("build_fact_orders")))
