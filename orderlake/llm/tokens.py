@@ -17,13 +17,22 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _WORD = "[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ɏ]++(?=[ \n.,|]|$)"
 
 # Encoded pieces that a process remembers before it starts anew.
-REMEMBERED = 900_000
+REMEMBERED = 1_300_000
 # Unseen pieces that one call encodes.
 JOINED = 1_000
 # Texts that are encoded together; fewer calls for unseen pieces, but more text held at a time.
 TEXTS = 1_024
 
 
+def _lowered(text: str) -> str:
+    """A-Z in lower case, so that fewer pieces differ.  Texts beyond Latin-1 stay as
+    they are: a combining mark may join a small letter but not its capital."""
+    try:
+        return text.encode("latin-1").lower().decode("latin-1")
+    except UnicodeEncodeError:
+        return text
+
+
 class TextEncoder:
     """Encodes texts to ids (little-endian unsigned 32-bit), remembering the pieces it has met.
 
@@ -50,6 +59,7 @@ class TextEncoder:
             self.separator = " \0 "
         if self.pieces is not None:
             self.separator_id = np.frombuffer(self._ids(self.separator), "<u4")[0]
+        self.lowers = '"Lowercase"' in json.dumps(config.get("normalizer"))
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
@@ -80,6 +90,8 @@ class TextEncoder:
             return self._all_ids(texts)
         if len(self.known) > REMEMBERED:
             self.known.clear()
+        if self.lowers:
+            texts = [_lowered(t) for t in texts]
         split = [self.pieces.findall(t) for t in texts]
         new = set().union(*split).difference(self.known)
         if new:
