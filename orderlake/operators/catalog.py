@@ -114,13 +114,14 @@ def combine_latest(rows: DataFrame) -> DataFrame:
 HISTORY_VALUES = ["title", "price", "rating_rate", "rating_count"]
 
 
-def catalog_history(items: DataFrame) -> DataFrame:
+def catalog_history(items: DataFrame, keep_fetch: bool = False) -> DataFrame:
     """Type-2 history: one row per product id and run of equal values.
 
     Fetches of an id are ordered by ``fetched_at`` then ``payload_id``; a new
     version starts whenever (title, price, rating) differs from the previous
     fetch, null equal to null.  The window is per product id, whose fetches
-    are bounded by the number of catalog downloads.
+    are bounded by the number of catalog downloads.  With ``keep_fetch`` the
+    ``payload_id`` that started each version is kept, which ``extend_history`` needs.
     """
     ordered = Window.partitionBy("id").orderBy("fetched_at", "payload_id")
     values = F.struct(*HISTORY_VALUES)
@@ -132,12 +133,25 @@ def catalog_history(items: DataFrame) -> DataFrame:
             .withColumn("_version", F.sum("_start").over(
                 ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     versions = (runs.where(F.col("_start") == 1)
-                .select("id", "_version", F.col("fetched_at").alias("valid_from"), *HISTORY_VALUES))
+                .select("id", "_version", "payload_id", F.col("fetched_at").alias("valid_from"), *HISTORY_VALUES))
     by_id = Window.partitionBy("id").orderBy("_version")
     return (versions
             .withColumn("valid_to", F.lead("valid_from").over(by_id))
             .withColumn("is_current", F.lead("_version").over(by_id).isNull())
-            .select("id", "valid_from", *HISTORY_VALUES, "valid_to", "is_current"))
+            .select("id", "valid_from", *HISTORY_VALUES, "valid_to", "is_current", *["payload_id"] * keep_fetch))
+
+
+def extend_history(stored: DataFrame, items: DataFrame) -> DataFrame:
+    """The versions of the products in ``items`` after these fetches.
+
+    A stored version stands for all its fetches: only its start is needed to
+    tell whether a new fetch changes anything.  Fetches already merged fall
+    into their own versions and change nothing.
+    """
+    starts = (stored.join(items.select("id").distinct(), "id", "left_semi")
+                    .withColumnRenamed("valid_from", "fetched_at"))
+    fetched = ["id", "fetched_at", "payload_id", *HISTORY_VALUES]
+    return catalog_history(starts.select(*fetched).unionByName(items.select(*fetched)), keep_fetch=True)
 
 
 JOIN_COLUMNS = ["id", "title", "price", "description", "category", "image", "rating_rate", "rating_count"]

@@ -48,6 +48,22 @@ def join_catalog(lines: DataFrame, catalog: DataFrame, *, suffixes: tuple[str, s
     return lines.join(right, lines["product_name"].eqNullSafe(right["title"]), "left")
 
 
+def join_catalog_as_of(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Lines with the catalog values in force when they were ordered.
+
+    ``history`` holds the versions of catalog products.  A version matches a
+    line when its title is the line's product name (null equal to null) and the
+    order date lies in its range, the end excluded.  Each matching version gives
+    a row; a line without one appears once with nulls.
+    """
+    right = history.select("title", "id", "price", "rating_rate", "rating_count", "valid_from", "valid_to")
+    in_force = ((lines["order_date"] >= right["valid_from"])
+                & (right["valid_to"].isNull() | (lines["order_date"] < right["valid_to"])))
+    return (lines.join(right, lines["product_name"].eqNullSafe(right["title"]) & in_force, "left")
+                 .select("row_id", "order_date", "product_name", "sales", "id", "price", "rating_rate",
+                         "rating_count", "valid_from"))
+
+
 def returned_flag(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Add boolean ``is_returned``: the line's non-null ``order_id`` has at
     least one return record with a non-null flag.  Each line counts once

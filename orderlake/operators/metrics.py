@@ -84,6 +84,26 @@ def kpis(df: DataFrame) -> DataFrame:
     )
 
 
+def kpi_cube(df: DataFrame) -> DataFrame:
+    """The headline KPIs for every subset of month, category and segment.
+
+    ``level`` names the subset (``month+segment``, or ``total``); dimensions
+    outside it are null.  Lines are first summed per customer name within the
+    finest groups, so the eight subsets expand customers rather than lines.
+    """
+    dimensions = ["month", "category", "segment"]
+    sums = (df.groupBy(month_start("order_date").alias("month"), "category", "segment", "customer_name")
+              .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"), F.count("sales").alias("priced")))
+    level = F.concat_ws("+", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])
+    return sums.cube(*dimensions).agg(
+        F.when(level == "", "total").otherwise(level).alias("level"),
+        F.sum("lines").alias("total_orders"),
+        money_sum("sales").alias("total_revenue"),
+        F.try_divide(F.sum("sales"), F.sum("priced")).alias("avg_order_value"),
+        F.count_distinct("customer_name").alias("unique_customers"),
+    ).select("level", *dimensions, "total_orders", "total_revenue", "avg_order_value", "unique_customers")
+
+
 def trend_measures() -> list:
     return [money_sum("sales").alias("revenue"),
             mean_of("sales").alias("avg_order_value"),

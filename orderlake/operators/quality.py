@@ -33,10 +33,6 @@ def split_valid(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, failed
 
 
-def quarantined(lines: DataFrame) -> DataFrame:
-    return split_valid(lines)[1].select("row_id", "source_file", "reason")
-
-
 def load_audit(landed: DataFrame, late_days: int = 7) -> DataFrame:
     """Per landed file: rows, copies, re-deliveries, order-date range and late rows.
 
@@ -133,9 +129,9 @@ def data_quality_report(landed: DataFrame, current: DataFrame, returns: DataFram
     per_id = copies.groupBy("row_id").agg(F.count(F.lit(1)).alias("_versions"),
                                           F.sum("_n").alias("_rows"))
     landed_checks = _check_rows(per_id, {
-        "rows": F.sum("_rows"),
+        "rows": F.coalesce(F.sum("_rows"), F.lit(0)),
         "current_rows": F.count(F.lit(1)),
-        "exact_copies": F.sum("_rows") - F.sum("_versions"),
+        "exact_copies": F.coalesce(F.sum("_rows") - F.sum("_versions"), F.lit(0)),
         "redelivered_ids": F.count_if(F.col("_versions") > 1),
     })
     null_cols = ["order_id", "order_date", "ship_date", "sales", "customer_name", "state", "product_name"]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from orderlake import sources
 from orderlake.operators import catalog as cat
 from orderlake.plans.common import default_database
-from orderlake.session import qualified
-from orderlake.sinks.tables import replace_key_groups, table_exists
+from orderlake.session import ensure_database, qualified
+from orderlake.sinks.tables import replace_key_groups, save_table, stored_table, table_exists
 
 
 def catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +82,45 @@ def catalog_history(spark: SparkSession, data_dir: str, database: str | None = N
     return merge_catalog_history(items, items, database or default_database(data_dir))
 
 
+def merge_fetches(payloads: DataFrame, database: str, by_day: bool = True,
+                  table: str = "catalog_versions") -> int:
+    """Merge catalog responses not yet merged into the stored history ``table``.
+
+    They are merged one day of ``fetched_at`` after the other, or all at once
+    (for a first load of many days).  Each merge reads only its own fetches and
+    the stored versions of their products.  A response counts as merged once
+    its history is in place, so a stopped run is safe to repeat.  Returns the
+    number of merges.
+    """
+    spark = payloads.sparkSession
+    ensure_database(spark, database)
+    done = f"{table}_payloads"
+    pending = payloads.withColumn("_day", F.to_date("fetched_at") if by_day else F.lit(None).cast("date"))
+    if table_exists(spark, database, done):
+        pending = pending.join(spark.table(qualified(database, done)), "payload_id", "left_anti")
+    days = [r[0] for r in pending.select("_day").distinct().orderBy("_day").collect()]  # one row per day
+    for day in days:
+        batch = pending.where(F.col("_day").eqNullSafe(F.lit(day))).drop("_day")
+        items = cat.catalog_items(batch).where(F.col("id").isNotNull())
+        stored = stored_table(spark, database, table)
+        history = cat.catalog_history(items, keep_fetch=True) if stored is None else cat.extend_history(stored, items)
+        replace_key_groups(history, table, ["id"], database)
+        merged = batch.select("payload_id")
+        if table_exists(spark, database, done):
+            merged.checkpoint().write.insertInto(qualified(database, done))
+        else:
+            save_table(merged, done, database)
+    return len(days)
+
+
+def catalog_history_incremental(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Type-2 history of catalog products, extended by each new day of fetches."""
+    db = database or default_database(data_dir)
+    merge_fetches(sources.catalog_payloads(spark, data_dir), db)
+    return spark.table(qualified(db, "catalog_versions")).select(
+        "id", "valid_from", *cat.HISTORY_VALUES, "valid_to", "is_current")
+
+
 def catalog_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category of the latest catalog: products, mean rating and the
     count-weighted rating."""

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas, sources
-from orderlake.functions.columns import flatten_rating, normalize_columns
+from orderlake.functions.columns import flatten_rating, month_start, normalize_columns
 from orderlake.operators import catalog as cat
 from orderlake.operators import quality, star
+from orderlake.operators.current import current_lines
 from orderlake.operators.enrich import join_catalog, join_returns
 from orderlake.operators.fact import build_fact
 from orderlake.plans.common import catalog, current, default_database
@@ -23,11 +24,15 @@ from orderlake.session import ensure_database, job_dir, qualified
 from orderlake.sinks.files import write_csv
 from orderlake.sinks.tables import conform_schema, merge_by_key, overwrite_table, publish, write_counted
 from orderlake.sources.files import read_csv
+from orderlake.sources.workbook import read_workbooks
 
 # Coarse partition of tables merged by ``row_id``: new volume brings new,
 # larger row ids, so a batch touches few of these buckets, about 100 MB each.
 ROW_BLOCK = 2_000_000
 
+# The fact as reports read it, partitioned by order month.
+MONTHLY_FACT = "fact_orders_by_month"
+
 
 def row_block() -> F.Column:
     """Block of consecutive row ids, the partition of row-id-merged tables."""
@@ -54,6 +59,35 @@ def build_fact_orders(spark: SparkSession, data_dir: str, database: str | None =
     return published
 
 
+def fact_orders_by_month(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Publish the fact partitioned by the month of the order date, replacing
+    the last publication, so that reports over a date range read its months only."""
+    db = database or default_database(data_dir)
+    monthly = fact(spark, data_dir).withColumn("order_month", month_start("order_date"))
+    # Rebalancing writes few files for each month and splits large months.
+    overwrite_table(monthly.hint("rebalance", "order_month"), MONTHLY_FACT, db, partition_by=["order_month"])
+    return spark.table(qualified(db, MONTHLY_FACT))
+
+
+def publish_workbook_sheets(spark: SparkSession, folder: str, database: str) -> dict[str, DataFrame]:
+    """Publish the sheets of a folder of workbooks as ``sheet_orders``,
+    ``sheet_returns`` and ``sheet_people``; a missing sheet is an error."""
+    published = {}
+    for name, rows in read_workbooks(spark, folder).items():
+        table = f"sheet_{name.lower()}"
+        overwrite_table(normalize_columns(rows), table, database)
+        published[name] = spark.table(qualified(database, table))
+    return published
+
+
+def fact_from_workbooks(spark: SparkSession, folder: str, payloads: DataFrame, database: str) -> DataFrame:
+    """The enriched fact of a folder of order workbooks and the landed catalog responses."""
+    sheets = publish_workbook_sheets(spark, folder, database)
+    overwrite_table(build_fact(current_lines(sheets["Orders"]), sheets["Returns"], cat.current_catalog(payloads)),
+                    "fact_from_workbooks", database)
+    return spark.table(qualified(database, "fact_from_workbooks"))
+
+
 def join_returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lines with the return flag: one row per matching return record."""
     lines = current(spark, data_dir).select("row_id", "order_id")
@@ -82,11 +116,16 @@ def current_order_lines(spark: SparkSession, data_dir: str, database: str | None
 
 
 def quarantined_order_lines(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Current lines that no report can place, written to ``quarantined_order_lines``."""
-    failed = quality.quarantined(current(spark, data_dir))
+    """Set aside the current lines that no report can place.
+
+    They are written whole, with the reason, to ``quarantined_order_lines``; all
+    others go unchanged to ``valid_order_lines``.
+    """
     db = database or default_database(data_dir)
+    valid, failed = quality.split_valid(current(spark, data_dir))
+    overwrite_table(valid, "valid_order_lines", db)
     overwrite_table(failed, "quarantined_order_lines", db)
-    return spark.table(qualified(db, "quarantined_order_lines"))
+    return spark.table(qualified(db, "quarantined_order_lines")).select("row_id", "source_file", "reason")
 
 
 def reload_fact_csv(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
