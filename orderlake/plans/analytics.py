@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from orderlake import sources
 from orderlake.operators import analytics
-from orderlake.plans.common import current
+from orderlake.operators.current import current_lines
+from orderlake.operators.history import customer_history as history_of
+from orderlake.plans.common import current, default_database
+from orderlake.plans.incremental import pending_files
+from orderlake.session import ensure_database, qualified, shared_dir
+from orderlake.sinks.tables import replace_key_groups, save_table, table_exists
 
 
 def customer_rank_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,36 +98,40 @@ def region_manager_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                                           sources.region_managers(spark, data_dir))
 
 
-def merge_customer_history(new_lines: DataFrame, current_lines: DataFrame, database: str,
+def merge_customer_history(new_lines: DataFrame, landed: DataFrame, database: str,
                            table: str = "customer_history") -> DataFrame:
     """Merge newly landed lines into the customer history.
 
-    Each customer with a new line gets its versions rebuilt from all its
-    current lines, which closes its previous current version when the
-    attributes changed, and its rows in the table are replaced; other
-    customers are not touched.
+    Every customer that a new line has, or had in an earlier delivery, gets its
+    versions rebuilt from all its current lines, and its rows in the table are
+    replaced; a customer left without lines disappears.  Others are not touched.
     """
-    from orderlake.operators.history import customer_history as build
-    from orderlake.session import qualified
-    from orderlake.sinks.tables import replace_key_groups
-
-    touched = new_lines.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    history = build(current_lines.join(touched, "customer_id", "left_semi"))
-    replace_key_groups(history, table, ["customer_id"], database)
-    name = qualified(database, table)
     spark = new_lines.sparkSession
-    spark.catalog.refreshTable(name)
-    return spark.table(name).select(*history.columns)
+    touched = (landed.join(new_lines.select("row_id").distinct(), "row_id", "left_semi")
+                     .where(F.col("customer_id").isNotNull()).select("customer_id").distinct())
+    history = history_of(current_lines(landed).join(touched, "customer_id", "left_semi"))
+    replace_key_groups(history, table, ["customer_id"], database, replaced=touched)
+    return spark.table(qualified(database, table)).select(*history.columns)
 
 
 def customer_history(spark: SparkSession, data_dir: str, database: str | None = None,
                      write: bool = True) -> DataFrame:
     """Type-2 history of customer name, segment and delivery place per
-    customer id, merged into ``customer_history``."""
-    from orderlake.operators.history import customer_history as build
-    from orderlake.plans.common import default_database
-
-    lines = current(spark, data_dir)
+    customer id, merged into ``customer_history``.  Files merged before are
+    not merged again."""
+    landed = sources.order_lines(spark, data_dir)
     if not write:
-        return build(lines)
-    return merge_customer_history(lines, lines, database or default_database(data_dir))
+        return history_of(current_lines(landed))
+    db, table, done = database or default_database(data_dir), "customer_history", "customer_history_files"
+    ensure_database(spark, db)
+    shared_dir(spark)
+    merged = spark.table(qualified(db, done)) if table_exists(spark, db, done) else None
+    files = pending_files(landed, merged).select("source_file").checkpoint()
+    if merged is None:
+        history = history_of(current_lines(landed))
+        replace_key_groups(history, table, ["customer_id"], db, replaced=landed.select("customer_id").distinct())
+        save_table(files, done, db)
+    elif not files.isEmpty():
+        merge_customer_history(landed.join(files, "source_file", "left_semi"), landed, db, table)
+        files.write.insertInto(qualified(db, done))
+    return spark.table(qualified(db, table)).drop("key_bucket")

@@ -139,6 +139,16 @@ def _pending_folder(spark: SparkSession, database: str | None, table: str) -> st
     return f"{table_location(spark, database, table)}__replacements"
 
 
+def _empty_partitions(name: str, rows: DataFrame, folder: str) -> None:
+    """Clear the touched partitions that no row is left for."""
+    touched = rows.sparkSession.read.parquet(f"{folder}/touched")
+    column, = touched.columns
+    for value, in touched.join(rows.select(column), column, "left_anti").collect():  # one row per partition
+        others = ", ".join(f"`{c}`" for c in rows.columns if c != column)
+        touched.sparkSession.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {value}) "
+                                 f"SELECT {others} FROM parquet.`{folder}/rows` WHERE false")
+
+
 def _put_in_place(spark: SparkSession, database: str | None, table: str, folder: str) -> None:
     name, location = qualified(database, table), table_location(spark, database, table)
     partitions = [c.name for c in spark.catalog.listColumns(f"{database}.{table}" if database else table) if c.isPartition]
@@ -148,18 +158,24 @@ def _put_in_place(spark: SparkSession, database: str | None, table: str, folder:
          .partitionBy(*partitions).parquet(location))
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
+    if _holds_data(spark, f"{folder}/touched"):
+        _empty_partitions(name, rows, folder)
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/done")
     done.getFileSystem(spark._jsc.hadoopConfiguration()).create(done).close()
 
 
-def replace_partitions(rows: DataFrame, table: str, database: str | None = None) -> None:
+def replace_partitions(rows: DataFrame, table: str, database: str | None = None,
+                       touched: DataFrame | None = None) -> None:
     """Replace the partitions of ``table`` that ``rows`` has; all others stay.
+    Of the partitions in ``touched`` (one numeric column), those without rows are emptied.
 
     The rows are written beside the table first.  If the job stops while they
     are put in place, ``stored_table`` finishes the replacement.
     """
     spark = rows.sparkSession
     folder = f"{_pending_folder(spark, database, table)}/{uuid.uuid4().hex}"
+    if touched is not None:
+        touched.distinct().write.parquet(f"{folder}/touched")
     rows.select(*spark.table(qualified(database, table)).columns).write.parquet(f"{folder}/rows")
     _put_in_place(spark, database, table, folder)
     own = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/rows")
@@ -226,10 +242,12 @@ def merge_by_key(incoming: DataFrame, table: str, keys: list[str], order_cols: l
 
 
 def replace_key_groups(incoming: DataFrame, table: str, keys: list[str], database: str | None = None,
-                       bucket_col: str = "key_bucket", buckets: int = 64) -> str:
+                       bucket_col: str = "key_bucket", buckets: int = 64,
+                       replaced: DataFrame | None = None) -> str:
     """Replace, in ``table``, every row whose key appears in ``incoming`` by
     the incoming rows of that key (null equal to null); rows of other keys
-    stay as they are.
+    stay as they are.  ``replaced`` names the keys to replace where some of
+    them may have no rows any more.
 
     The table is partitioned by a hash bucket of the key, and only buckets
     holding incoming keys are read back and rewritten (dynamic partition
@@ -247,12 +265,14 @@ def replace_key_groups(incoming: DataFrame, table: str, keys: list[str], databas
         return name
     columns = stored.columns
     incoming = incoming.checkpoint()
-    stored = touched_partitions(stored, incoming, bucket_col)
-    replaced = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
+    replaced = incoming if replaced is None else replaced.withColumn(bucket_col, bucket).checkpoint()
+    touched = replaced.select(bucket_col)
+    stored = touched_partitions(stored, replaced, bucket_col)
+    replaced = replaced.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
     same_key = None
     for k in keys:
         cond = stored[k].eqNullSafe(replaced[f"_new_{k}"])
         same_key = cond if same_key is None else same_key & cond
     kept = stored.join(replaced, same_key, "left_anti")
-    replace_partitions(kept.select(*columns).unionByName(incoming.select(*columns)), table, database)
+    replace_partitions(kept.select(*columns).unionByName(incoming.select(*columns)), table, database, touched)
     return name

@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake import sources
-from orderlake.plans import incremental, warehouse
+from orderlake.operators import catalog as cat
+from orderlake.operators import history
+from orderlake.operators.current import current_lines
+from orderlake.plans import analytics, catalog, dashboard, incremental, warehouse
 from orderlake.sinks import tables
+from tests.compare import assert_same_rows
 
 IDS_IN_BLOCK = 10
 
@@ -69,3 +73,60 @@ def test_views_survive_jobs_that_replace_the_dimensions(spark, small_dir):
     warehouse.surrogate_keys(spark, small_dir, "views_db")
     warehouse.build_star_schema(spark, small_dir, "views_db")
     assert views.count() == warehouse.current(spark, small_dir).count()
+
+
+def test_returns_and_catalog_objects_reach_stored_lines(spark, small_dir):
+    landed, returns = sources.order_lines(spark, small_dir), sources.order_returns(spark, small_dir)
+    payloads = sources.catalog_payloads(spark, small_dir)
+    early = payloads.where(F.col("payload_id") <= payloads.agg(F.expr("median(payload_id)")).first()[0])
+    incremental.load_new_files(spark, landed, returns.where("order_id is null"), early, "refresh_db")
+    assert incremental.load_new_files(spark, landed, returns, payloads, "refresh_db") == 0
+    got = spark.table("refresh_db.fact_orders_incremental").select(*incremental.FACT_COLUMNS)
+    full = warehouse.fact(spark, small_dir).select(*incremental.FACT_COLUMNS)
+    assert got.exceptAll(full).isEmpty() and full.exceptAll(got).isEmpty()
+
+
+def test_a_line_moved_to_another_customer_leaves_the_old_history(spark, small_dir):
+    landed = sources.order_lines(spark, small_dir)
+    analytics.merge_customer_history(landed, landed, "moved_db")
+    once = landed.where("customer_id is not null and order_date is not null").groupBy("customer_id") \
+                 .agg(F.count_distinct("row_id").alias("n"), F.min("row_id").alias("row_id")).orderBy("n", "customer_id").first()
+    # A made-up correction gives all lines of one customer to a new one.
+    moved = (landed.where(F.col("customer_id") == once.customer_id)
+                   .withColumns({"customer_id": F.lit("moved"), "loaded_at": F.lit("2030-01-01").cast("timestamp_ntz")}))
+    after = landed.unionByName(moved)
+    got = analytics.merge_customer_history(moved, after, "moved_db")
+    full = history.customer_history(current_lines(after))
+    assert got.exceptAll(full).isEmpty() and full.exceptAll(got).isEmpty()
+    assert got.where(F.col("customer_id") == once.customer_id).isEmpty()
+
+
+def test_a_partition_left_without_rows_is_emptied(spark):
+    rows = versions(spark, range(6), "old", 1)
+    tables.replace_key_groups(rows, "emptied", ["id"], "blocks_db", buckets=64)
+    tables.replace_key_groups(rows.where("id = 3"), "emptied", ["id"], "blocks_db", buckets=64,
+                              replaced=rows.where("id in (2, 3)").select("id"))
+    assert values(spark.table("blocks_db.emptied")) == dict.fromkeys([0, 1, 3, 4, 5], "old")
+
+
+def test_catalog_history_by_day_equals_a_full_build(spark, small_dir):
+    payloads = sources.catalog_payloads(spark, small_dir)
+    days = payloads.select(F.to_date("fetched_at")).distinct().count()
+    assert catalog.merge_fetches(payloads, "history_db") == days
+    assert catalog.merge_fetches(payloads, "history_db") == 0
+    full = cat.catalog_history(cat.catalog_items(payloads))
+    # Merging fetches again, here all at once, gives the same versions.
+    again = cat.extend_history(spark.table("history_db.catalog_versions"), cat.catalog_items(payloads))
+    for got in (spark.table("history_db.catalog_versions"), again):
+        got = got.select(*full.columns)
+        assert got.exceptAll(full).isEmpty() and full.exceptAll(got).isEmpty()
+
+
+def test_reports_over_the_monthly_fact_read_their_months_only(spark, small_dir):
+    warehouse.fact_orders_by_month(spark, small_dir, "months_db")
+    table = "months_db.fact_orders_by_month"
+    got = dashboard.sales_report_from_table(spark, table, "2023-01-01", "2023-06-30")
+    full = dashboard.sales_report(spark, small_dir, "2023-01-01", "2023-06-30")
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in full.collect()])
+    months = dashboard.months_between(spark.table(table), "2023-01-01", "2023-06-30")
+    assert "PartitionFilters: [isnotnull(order_month" in months._jdf.queryExecution().toString()

@@ -3,11 +3,13 @@ here, and catalog tables read back."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import zipfile
 
 import pytest
+from pyspark.sql import types as T
 
 from orderlake import schemas
 from orderlake.sources.catalog_http import read_catalog_files
@@ -70,8 +72,6 @@ def test_workbook_reader_handles_shared_strings_sparse_cells_and_date_serials(sp
     got = sorted((tuple(r) for r in read_workbook_sheet(spark, scratch_dir, "People").collect()),
                  key=lambda r: r[1])
     assert got == [("Ana Example", "East"), (None, "West")]
-    from pyspark.sql import types as T
-    import datetime as dt
     schema = T.StructType([T.StructField("order_date", T.TimestampNTZType())])
     assert read_workbook_sheet(spark, scratch_dir, "Dates", schema).first()[0] == dt.datetime(2024, 1, 1, 12)
 
@@ -81,3 +81,22 @@ def test_workbook_without_a_sheet_fails(spark, scratch_dir):
     with pytest.raises(Exception, match="no sheet 'People'"):
         read_workbook_sheet(spark, scratch_dir, "People").collect()
     assert schemas.REGION_MANAGERS.fieldNames() == ["Person", "Region"]
+
+
+def test_every_null_token_of_a_csv_reads_as_null(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "tokens.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("name,sales\nNA,1.5\nOak,-\nn/a,NA\n")
+    got = read_csv(spark, path, "name string, sales double", null_values=["NA", "-", "n/a"])
+    assert [tuple(r) for r in got.collect()] == [(None, 1.5), ("Oak", None), (None, None)]
+
+
+def test_text_dates_of_a_workbook_are_parsed_and_malformed_ones_fail(spark, scratch_dir):
+    cell = '<row r="{0}"><c r="A{0}" t="inlineStr"><is><t>{1}</t></is></c></row>'.format
+    schema = T.StructType([T.StructField("order_date", T.TimestampNTZType())])
+    path = os.path.join(scratch_dir, "book.xlsx")
+    _minimal_workbook(path, {"Dates": cell(1, "Order Date") + cell(2, "2021-03-05 14:30:00")})
+    assert read_workbook_sheet(spark, scratch_dir, "Dates", schema).first()[0] == dt.datetime(2021, 3, 5, 14, 30)
+    _minimal_workbook(path, {"Dates": cell(1, "Order Date") + cell(2, "5 March")})
+    with pytest.raises(Exception, match="5 March"):
+        read_workbook_sheet(spark, scratch_dir, "Dates", schema).collect()
