@@ -83,14 +83,14 @@ def catalog_history(spark: SparkSession, data_dir: str, database: str | None = N
 
 
 def merge_fetches(payloads: DataFrame, database: str, by_day: bool = True,
-                  table: str = "catalog_versions") -> int:
+                  table: str = "catalog_versions", buckets: int = 8) -> int:
     """Merge catalog responses not yet merged into the stored history ``table``.
 
     They are merged one day of ``fetched_at`` after the other, or all at once
     (for a first load of many days).  Each merge reads only its own fetches and
     the stored versions of their products.  A response counts as merged once
-    its history is in place, so a stopped run is safe to repeat.  Returns the
-    number of merges.
+    its history is in place, so a stopped run is safe to repeat.  ``buckets``
+    parts the table by product and must stay the same.  Returns the number of merges.
     """
     spark = payloads.sparkSession
     ensure_database(spark, database)
@@ -104,7 +104,7 @@ def merge_fetches(payloads: DataFrame, database: str, by_day: bool = True,
         items = cat.catalog_items(batch).where(F.col("id").isNotNull())
         stored = stored_table(spark, database, table)
         history = cat.catalog_history(items, keep_fetch=True) if stored is None else cat.extend_history(stored, items)
-        replace_key_groups(history, table, ["id"], database)
+        replace_key_groups(history, table, ["id"], database, buckets=buckets)
         merged = batch.select("payload_id")
         if table_exists(spark, database, done):
             merged.checkpoint().write.insertInto(qualified(database, done))
