@@ -145,8 +145,9 @@ def extend_history(stored: DataFrame, items: DataFrame) -> DataFrame:
     """The versions of the products in ``items`` after these fetches.
 
     A stored version stands for all its fetches: only its start is needed to
-    tell whether a new fetch changes anything.  Fetches already merged fall
-    into their own versions and change nothing.
+    tell whether a later fetch changes anything.  Fetches already merged fall
+    into their own versions and change nothing.  A fetch older than merged ones
+    needs those in ``items`` too, as it may split the version they belong to.
     """
     starts = (stored.join(items.select("id").distinct(), "id", "left_semi")
                     .withColumnRenamed("valid_from", "fetched_at"))

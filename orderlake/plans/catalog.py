@@ -82,13 +82,22 @@ def catalog_history(spark: SparkSession, data_dir: str, database: str | None = N
     return merge_catalog_history(items, items, database or default_database(data_dir))
 
 
+def _is_late(batch: DataFrame, merged: DataFrame) -> bool:
+    """Whether a response of ``batch`` was fetched before one of ``merged``."""
+    fetch = F.struct("fetched_at", "payload_id")
+    ends = batch.agg(F.min(fetch).alias("first")).crossJoin(merged.agg(F.max(fetch).alias("last")))  # one row each
+    return bool(ends.select(F.col("first") < F.col("last")).first()[0])
+
+
 def merge_fetches(payloads: DataFrame, database: str, by_day: bool = True,
                   table: str = "catalog_versions", buckets: int = 8) -> int:
     """Merge catalog responses not yet merged into the stored history ``table``.
 
     They are merged one day of ``fetched_at`` after the other, or all at once
     (for a first load of many days).  Each merge reads only its own fetches and
-    the stored versions of their products.  A response counts as merged once
+    the stored versions of their products.  If a response was fetched before one
+    already merged, it may split a stored version, so the merge also reads the
+    earlier fetches of its products.  A response counts as merged once
     its history is in place, so a stopped run is safe to repeat.  ``buckets``
     parts the table by product and must stay the same.  Returns the number of merges.
     """
@@ -103,6 +112,11 @@ def merge_fetches(payloads: DataFrame, database: str, by_day: bool = True,
         batch = pending.where(F.col("_day").eqNullSafe(F.lit(day))).drop("_day")
         items = cat.catalog_items(batch).where(F.col("id").isNotNull())
         stored = stored_table(spark, database, table)
+        if stored is not None and table_exists(spark, database, done):
+            merged = payloads.join(spark.table(qualified(database, done)), "payload_id", "left_semi")
+            if _is_late(batch, merged):
+                every = cat.catalog_items(merged.unionByName(batch))
+                items = every.join(items.select("id").distinct(), "id", "left_semi")
         history = cat.catalog_history(items, keep_fetch=True) if stored is None else cat.extend_history(stored, items)
         replace_key_groups(history, table, ["id"], database, buckets=buckets)
         merged = batch.select("payload_id")

@@ -122,6 +122,21 @@ def test_catalog_history_by_day_equals_a_full_build(spark, small_dir):
         assert got.exceptAll(full).isEmpty() and full.exceptAll(got).isEmpty()
 
 
+def test_a_late_catalog_fetch_splits_a_stored_version(spark):
+    def fetches(*rows):
+        return spark.createDataFrame(
+            [(day, "page", f"2024-01-0{day} 10:00:00", 200, f'[{{"id": 1, "title": "{title}", "price": 2.5}}]')
+             for day, title in rows], "payload_id bigint, source_url string, fetched_at string, http_status int, body string",
+        ).withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+
+    on_time = fetches((1, "A"), (3, "A"), (4, "A"))
+    landed = on_time.unionByName(fetches((2, "B"), (5, "A")))
+    for payloads in (on_time, landed):
+        catalog.merge_fetches(payloads, "late_db", by_day=False, buckets=1)
+    got = spark.table("late_db.catalog_versions").orderBy("valid_from").collect()
+    assert [(r.title, r.valid_from.day, r.is_current) for r in got] == [("A", 1, False), ("B", 2, False), ("A", 3, True)]
+
+
 def test_reports_over_the_monthly_fact_read_their_months_only(spark, small_dir):
     warehouse.fact_orders_by_month(spark, small_dir, "months_db")
     table = "months_db.fact_orders_by_month"
