@@ -7,8 +7,9 @@ of several randomised subsets of the lexicon.  Subsets keep from all of it down
 to a small share, so that two documents which differ in a few words still
 agree on most subsets, and half-alike ones on some.
 
-Terms are words in lower case (A-Z).  A document without lexicon terms is
-fingerprinted by all its terms; one without terms has an all-zero fingerprint.
+Terms are words in lower case (A-Z).  A document with too few lexicon terms to
+tell it from others is fingerprinted by all its terms; one without terms has an
+all-zero fingerprint.
 Equal texts have equal fingerprints.  Null texts count as empty.
 """
 
@@ -37,6 +38,9 @@ _SALTS = np.arange(1, len(_ONE_IN) + 1, dtype=np.uint64)[:, None]
 # Subsets of a level that must hold a term before the level counts.
 LEAST_USED = 4
 
+# Lexicon terms that a document must have to be fingerprinted by them alone.
+LEAST_TERMS = 4
+
 # Distinct terms a task counts before it hands the counts on.
 HELD_TERMS = 2_000_000
 
@@ -79,7 +83,7 @@ def fingerprint(text: str, lexicon: np.ndarray) -> np.ndarray:
     if len(lexicon):
         at = np.minimum(np.searchsorted(lexicon, own), len(lexicon) - 1)
         known = own[lexicon[at] == own]
-        own = known if len(known) else own
+        own = known if len(known) >= LEAST_TERMS else own
     draws = (own[None, :] ^ _SALTS) * np.uint64(0x9E3779B97F4A7C15)
     draws ^= draws >> np.uint64(29)
     draws *= np.uint64(0xBF58476D1CE4E5B9)
