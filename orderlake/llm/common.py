@@ -67,3 +67,27 @@ def running_total(df: DataFrame, keys: list[str], weight: Column, order: list[st
     same = reduce(Column.__and__, [df[k].eqNullSafe(starts[f"{start}{i}"]) for i, k in enumerate([*keys, lane])])
     columns = [df[c] for c in df.columns if c not in (lane, out)]
     return df.join(starts, same).select(*columns, (df[out] + starts[start]).cast("bigint").alias(out))
+
+
+def numbered(df: DataFrame, keys: list[str], order: list[str], out: str) -> DataFrame:
+    """Add ``out``: the row's place, from 0, within its key in ascending ``order``.
+
+    All rows are dealt by range, so a key that holds a third of them spans many
+    tasks; its later parts are shifted by the rows of the earlier ones.  Null
+    keys form one key and null values come first.  ``df`` is sampled before it
+    is dealt, so store it first where it is costly to compute.
+    """
+    at, part, before = free_names(df, "_at", "_part", "_before")
+    dealt = stored(df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+                     .withColumn(at, F.monotonically_increasing_id()), "ordered")
+    dealt = dealt.withColumn(part, F.shiftright(at, 33))
+    earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first key of a part can have rows before it, so at most one row a part is left.
+    shifts = (dealt.groupBy(*keys, part).agg(F.count(F.lit(1)).alias(before))
+                   .withColumn(before, F.sum(before).over(earlier)).where(F.col(before) > 0)
+                   .select(*[F.col(k).alias(f"{before}{i}") for i, k in enumerate([*keys, part])], before))
+    within = Window.partitionBy(*keys, part).orderBy(at)
+    dealt = dealt.withColumn(out, F.row_number().over(within) - 1)
+    same = reduce(Column.__and__, [dealt[k].eqNullSafe(shifts[f"{before}{i}"]) for i, k in enumerate([*keys, part])])
+    return dealt.join(shifts, same, "left").select(
+        *df.columns, (F.col(out) + F.coalesce(before, F.lit(0))).cast("bigint").alias(out))
