@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
+    bin_completion,
     exact_dedup,
     fingerprints,
     language,
@@ -109,3 +110,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document, on shingles of four words."""
     found = near_dedup.near_duplicates(documents(spark, data_dir), words=4, percent=80)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def fewest_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in as few sequences of 1024 tokens as possible; only longer ones are cut."""
+    return bin_completion.pack_whole(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), end_id=2,
+                                     with_ids=False)
