@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import money_sum, normal_text
+from orderlake.functions.columns import money_sum, month_start, normal_text
 from orderlake.operators.catalog import rejected_payloads
 
 BLANK = r"^\s*$"
@@ -148,3 +148,25 @@ def data_quality_report(landed: DataFrame, current: DataFrame, returns: DataFram
     rejected_checks = _check_rows(rejected_payloads(payloads), {"rejected_payloads": F.count(F.lit(1))})
     parts = [landed_checks, current_checks, return_checks, orphan_checks, rejected_checks]
     return reduce(DataFrame.unionByName, parts)
+
+
+def joined_revenue(lines: DataFrame, returns: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Explain by order month how the fact's revenue exceeds that of its lines.
+
+    A line that matches r return records and c catalog objects stands r * c
+    times in the fact (each at least once).  The matches are counted per key
+    first, so no line is repeated here.  Lines without a date form a month of
+    their own.
+    """
+    def matches(df: DataFrame, key: str, name: str) -> DataFrame:
+        return df.groupBy(F.col(key).alias(f"_{name}")).agg(F.count(F.lit(1)).alias(name))
+
+    counted = (lines.join(matches(returns, "order_id", "returns"), F.col("order_id").eqNullSafe(F.col("_returns")), "left")
+                    .join(matches(catalog, "title", "objects"), F.col("product_name").eqNullSafe(F.col("_objects")), "left"))
+    r, c = (F.coalesce(n, F.lit(1)).cast("int") for n in ("returns", "objects"))
+    sales = F.coalesce("sales", F.lit(0)).cast("decimal(24,6)")
+    amounts = {"line_revenue": sales, "returns_excess": sales * (r - 1), "catalog_excess": sales * r * (c - 1),
+               "fact_revenue": sales * r * c}
+    return counted.groupBy(month_start("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum((r * c).cast("bigint")).alias("fact_rows"),
+        *[F.round(F.sum(v), 2).cast("double").alias(n) for n, v in amounts.items()])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import sources
 from orderlake.operators import catalog as cat
-from orderlake.operators import deliveries, metrics, stock
+from orderlake.operators import deliveries, metrics, natural_breaks, stock, waiting_times
 from orderlake.operators.enrich import join_catalog_as_of
 from orderlake.plans.common import current
 
@@ -41,3 +41,13 @@ def order_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue as known at the start of every later month."""
     return deliveries.revenue_as_reported(sources.order_lines(spark, data_dir))
+
+
+def lead_time_with_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th-percentile lead time per segment, unshipped lines counted as waiting."""
+    return waiting_times.lead_time_quantiles(current(spark, data_dir))
+
+
+def order_size_natural_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small, Mid and High with edges that follow the line amounts."""
+    return natural_breaks.order_size_breaks(current(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import sources
 from orderlake.operators import quality
+from orderlake.operators.similar_names import similar_texts
 from orderlake.plans.common import catalog, current
 
 
@@ -36,3 +37,13 @@ def unmatched_catalog_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_match_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact against normalized title matches per sold product name."""
     return quality.catalog_match_normalized(current(spark, data_dir), catalog(spark, data_dir))
+
+
+def catalog_near_matches(spark: SparkSession, data_dir: str, percent: int = 60) -> DataFrame:
+    """Sold product names and catalog titles that share at least 60% of their words."""
+    return similar_texts(current(spark, data_dir), "product_name", catalog(spark, data_dir), "title", percent)
+
+
+def reconcile_fact_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By month, the revenue that repeated return records and catalog titles add to the fact."""
+    return quality.joined_revenue(current(spark, data_dir), sources.order_returns(spark, data_dir), catalog(spark, data_dir))

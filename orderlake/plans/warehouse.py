@@ -22,6 +22,7 @@ from orderlake.operators.fact import build_fact
 from orderlake.plans.common import catalog, current, default_database
 from orderlake.session import ensure_database, job_dir, qualified
 from orderlake.sinks.files import write_csv
+from orderlake.sinks.releases import NewRelease
 from orderlake.sinks.tables import conform_schema, merge_by_key, overwrite_table, publish, write_counted
 from orderlake.sources.files import read_csv
 from orderlake.sources.workbook import read_workbooks
@@ -186,6 +187,15 @@ def build_star_schema(spark: SparkSession, data_dir: str, database: str | None =
     return first.unionByName(rest)
 
 
+def write_star_release(release: NewRelease, rows: DataFrame) -> NewRelease:
+    """Write the fact and its dimensions into one release; publish it to switch readers to all of them."""
+    published = release.write("fact_orders", conform_schema(rows, keep_decimals=True))
+    for name, dimension in (("dim_product", star.keyed_dim_product), ("dim_customer", star.keyed_dim_customer),
+                            ("dim_people", star.dim_people)):
+        release.write(name, dimension(published))
+    return release
+
+
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (product_id, product_name, category, sub_category) of the current lines."""
     return star.dim_product(current(spark, data_dir))

@@ -32,18 +32,25 @@ def _holds_data(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path)) and len(fs.listStatus(jvm_path)) > 0
 
 
+def _write_completed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ended: a stopped one leaves temporary files, but no mark."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark))
+
+
 def table_exists(spark: SparkSession, database: str | None, table: str) -> bool:
     """Whether the table exists, registering it again when a session whose
     catalog did not survive (a local, in-memory catalog) left its files at
     the table's location.  Stored tables are external Parquet tables at a
-    fixed location, so their data outlives any one catalog."""
+    fixed location, so their data outlives any one catalog.  What a stopped
+    first write left there is no table."""
     name = f"{database}.{table}" if database else table
     if spark.catalog.tableExists(name):
         return True
     if database and not spark.catalog.databaseExists(database):
         return False
     location = table_location(spark, database, table)
-    if not _holds_data(spark, location):
+    if not _write_completed(spark, location):
         return False
     quoted = qualified(database, table)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} USING parquet LOCATION '{location}'")

@@ -145,3 +145,13 @@ def test_reports_over_the_monthly_fact_read_their_months_only(spark, small_dir):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in full.collect()])
     months = dashboard.months_between(spark.table(table), "2023-01-01", "2023-06-30")
     assert "PartitionFilters: [isnotnull(order_month" in months._jdf.queryExecution().toString()
+
+
+def test_a_stopped_first_load_can_be_started_again(spark, small_dir):
+    """A job killed while it first writes a table leaves a folder with temporary files only."""
+    tables.ensure_database(spark, "stopped_first")
+    folder = tables.table_location(spark, "stopped_first", incremental.FACT_TABLE)
+    spark.range(10).write.parquet(f"{folder}/_temporary/0/task_1")
+    assert not tables.table_exists(spark, "stopped_first", incremental.FACT_TABLE)
+    loaded = incremental.incremental_fact_load(spark, small_dir, "stopped_first")
+    assert loaded.count() == warehouse.fact(spark, small_dir).count()
