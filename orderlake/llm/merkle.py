@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import free_names, numbered, stored
+from orderlake.llm.common import numbered, stored
 
 ARITY = 3
 # Number of the tree that joins the subroots; those of the sources count from 0.
@@ -45,7 +45,7 @@ WITH RECURSIVE climb(doc, step, tree, level, place, slot, siblings, digest) AS (
                                           substring(n.children, 32 * c.slot + 33)))) AS BINARY), 256))
   FROM climb c JOIN {nodes} n ON c.tree = n.tree AND c.level = n.level AND c.place = n.place
 )
-SELECT doc, step, siblings, digest FROM climb
+SELECT doc, step, siblings, CASE WHEN tree IS NULL THEN digest END AS digest FROM climb
 """
 
 
@@ -133,15 +133,13 @@ def _unlimited_recursion(spark: SparkSession):
 
 
 def verify_documents(docs: DataFrame, tree: MerkleTree, fields: list[str], id_col: str = "doc_id") -> DataFrame:
-    """All columns of ``docs`` with ``leaf`` and ``subroot`` as stored, ``proof``
-    (the siblings' digests from leaf to root, one after another),
+    """One row per document: ``doc_id``, ``leaf`` and ``subroot`` as stored,
+    ``proof`` (the siblings' digests from leaf to root, one after another),
     ``folded_root`` (the root that the document's present content leads to) and
-    ``verified``.  Clashing names are extended with underscores."""
+    ``verified``."""
     spark = docs.sparkSession
-    out = free_names(docs, "leaf", "subroot", "proof", "folded_root", "verified", "_doc")
-    leaf, subroot, proof, folded, verified, doc = out
-    rows = stored(docs.withColumn(doc, F.monotonically_increasing_id()), "checked")
-    now = stored(rows.select(F.col(doc).alias("doc"), F.col(id_col).alias("id"), digest_fields(*fields).alias("now")), "present")
+    now = stored(docs.select(F.monotonically_increasing_id().alias("doc"), F.col(id_col).alias("id"),
+                             digest_fields(*fields).alias("now")), "present")
     entry = F.struct("tree", "place", "digest", "up_tree", "up_level", "up_place", "slot")
     same = tree.leaves.groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")).agg(F.min(entry).alias("same"))
     first = tree.leaves.groupBy(F.col("id").alias("_first")).agg(F.min(entry).alias("first"))
@@ -151,12 +149,11 @@ def verify_documents(docs: DataFrame, tree: MerkleTree, fields: list[str], id_co
     with _unlimited_recursion(spark):
         steps = stored(spark.sql(CLIMB, leaves=found, nodes=tree.nodes), "climb")
     climbed = steps.groupBy("doc").agg(
-        F.max_by("digest", "step").alias("arrived"),
+        F.max("digest").alias("arrived"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("step", "siblings"))),
                                  lambda s: F.hex(s["siblings"])), "").alias("siblings"))
-    result = (climbed.join(found.select("doc", "tree", "digest"), "doc").join(tree.subroots, "tree")
-                     .select(F.col("doc").alias(doc), F.lower(F.hex("digest")).alias(leaf), F.col("subroot").alias(subroot),
-                             F.unhex("siblings").alias(proof), F.lower(F.hex("arrived")).alias(folded)))
-    return (rows.join(result, doc, "left")
-                .withColumn(verified, F.coalesce(F.col(folded) == F.lit(tree.root), F.lit(False)))
-                .select(*docs.columns, *out[:-1]))
+    stored_as = found.select("doc", "tree", "digest").join(tree.subroots, "tree")
+    return now.select("doc", F.col("id").alias("doc_id")).join(climbed.join(stored_as, "doc"), "doc", "left").select(
+        "doc_id", F.lower(F.hex("digest")).alias("leaf"), "subroot", F.unhex("siblings").alias("proof"),
+        F.lower(F.hex("arrived")).alias("folded_root"),
+        F.coalesce(F.lower(F.hex("arrived")) == F.lit(tree.root), F.lit(False)).alias("verified"))

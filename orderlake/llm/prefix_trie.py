@@ -46,15 +46,14 @@ def _lowest_bit(depth: str) -> Column:
 def _cuts(turns: DataFrame, height: int) -> DataFrame:
     """For every depth, a digest of the turns since the trie's root that is cut there.
 
-    A turn belongs to the cuts reached by adding the lowest bit over and over.
+    Tries of height 2s are cut s below their roots, at the odd multiples of s;
+    a turn counts for the cut at or below it unless that multiple is even.
     """
-    reached = []
-    at: Column = F.col("depth")
-    for _ in range(height.bit_length() - 1):
-        reached.append(at)
-        at = at + at.bitwiseAND(-at)
-    spread = turns.select("conv_id", "length", "digest1", "digest2", F.explode(F.array_distinct(F.filter(
-        F.array(*reached), lambda c: c <= F.col("length")))).alias("depth"))
+    steps = F.array(*[F.lit(1 << n).cast("bigint") for n in range(height.bit_length() - 1)])
+    reached = F.transform(steps, lambda s: F.ceil(F.col("depth") / s) * s)
+    cut = F.filter(F.arrays_zip(reached.alias("at"), steps.alias("step")),
+                   lambda c: (c["at"] / c["step"] % 2 == 1) & (c["at"] <= F.col("length")))
+    spread = turns.select("conv_id", "length", "digest1", "digest2", F.explode(cut["at"]).alias("depth"))
     return (spread.groupBy("conv_id", "depth")
                   .agg(F.bit_xor("digest1").alias("digest1"), F.bit_xor("digest2").alias("digest2")))
 

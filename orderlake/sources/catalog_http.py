@@ -16,7 +16,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from orderlake.session import ensure_database, qualified, shared_dir
 from orderlake.sinks.tables import save_table, table_exists
@@ -67,8 +67,25 @@ class CatalogPagesReader(DataSourceReader):
         yield (partition.url, fetched_at, status, body, attempts)
 
 
+class CatalogPagesStreamReader(CatalogPagesReader, DataSourceStreamReader):
+    """Every micro-batch polls all pages once.  The offset is the time of the poll,
+    so a stream that starts again goes on with a new poll."""
+
+    def initialOffset(self) -> dict:
+        return {"polled_at": 0}
+
+    def latestOffset(self) -> dict:
+        import time
+
+        return {"polled_at": time.time_ns()}
+
+    def partitions(self, start: dict | None = None, end: dict | None = None):
+        return super().partitions()
+
+
 class CatalogPagesDataSource(DataSource):
-    """``spark.read.format("catalog_pages").option("urls", json_list).load()``"""
+    """``spark.read.format("catalog_pages").option("urls", json_list).load()``,
+    or ``spark.readStream`` to poll the pages again and again."""
 
     @classmethod
     def name(cls):
@@ -80,6 +97,9 @@ class CatalogPagesDataSource(DataSource):
     def reader(self, schema):
         return CatalogPagesReader(self.options)
 
+    def streamReader(self, schema):
+        return CatalogPagesStreamReader(self.options)
+
 
 def fetch_pages(spark: SparkSession, urls: list[str], timeout: float = 10.0, retries: int = 3,
                 backoff: float = 0.5) -> DataFrame:

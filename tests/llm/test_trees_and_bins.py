@@ -183,15 +183,16 @@ def test_merkle_tree_equals_plain_hashing(spark, sources):
     tops = plain_levels([levels[s][-1][0] for s in present])
     assert tree.root == tops[-1][0]
 
-    changed = [(i, s, "other" if i == 11 else t, leaf_) for i, s, t, leaf_ in rows] + [(500, "a", "unknown", "own")]
+    changed = [(i, s, "other" if i == 11 else t, own) for i, s, t, own in rows] + [(500, "a", "unknown", "own")]
     for r in verify_documents(spark.createDataFrame(changed, DOCS), tree, fields).collect():
-        assert r.verified == (r.doc_id not in (11, 500)) and r.leaf == "own"
+        assert r.verified == (r.doc_id not in (11, 500))
         if r.doc_id == 500:
-            assert r.leaf_ is None and r.folded_root is None
+            assert r.leaf is None and r.folded_root is None
             continue
-        siblings, at = [], [x[0] for x in rows if x[1] == r.source].index(r.doc_id)
-        assert r.leaf_ == leaf(rows[r.doc_id]) and r.subroot == levels[r.source][-1][0]
-        for tree_levels, place in ((levels[r.source], at), (tops, present.index(r.source))):
+        source = rows[r.doc_id][1]
+        siblings, at = [], [x[0] for x in rows if x[1] == source].index(r.doc_id)
+        assert r.leaf == leaf(rows[r.doc_id]) and r.subroot == levels[source][-1][0]
+        for tree_levels, place in ((levels[source], at), (tops, present.index(source))):
             for level in tree_levels[:-1]:
                 first = place // 3 * 3
                 siblings += [h for i, h in enumerate(level[first:first + 3], first) if i != place]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import day_ranges, frequent_customers, metrics, natural_breaks, waiting_times
 from orderlake.operators.month_ranges import selection_kpis
 from orderlake.operators.similar_names import similar_texts
-from orderlake.plans import planning, ranges
+from orderlake.plans import dashboard, planning, ranges
 from orderlake.plans.common import current
 from orderlake.sinks.releases import NewRelease, current_release
 
@@ -132,3 +132,28 @@ def test_readers_see_whole_releases_only(spark):
     third.write("a", spark.range(7))
     third.publish()
     assert current_release(spark, "releases_db").tables() == ["a"] and opened.table("b").count() == 3
+
+
+def rows_scanned(df) -> int:
+    """Rows that the scan hands on: those of the row groups that it could not skip."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    leaves = plan.collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+
+def test_each_filter_alone_skips_stored_data(spark, small_dir):
+    answers = dashboard.fact_orders_by_any_filter(spark, small_dir, "any_filter").collect()
+    published = spark.table("any_filter.fact_orders_clustered")
+    total = published.count()
+    assert {r["filter"] for r in answers} == {"year", "category", "segment"}
+    for r in answers:
+        assert r.total_orders / total <= r.share_read and (r.share_read < 1 or r.total_orders > total / 2)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for r in (r for r in answers if r["filter"] == "category"):
+            read = rows_scanned(published.where(F.col("category") == r.value).select("category", "sales"))
+            assert r.total_orders <= read == round(r.share_read * total) < 0.75 * total
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
