@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas, sources
-from orderlake.functions.columns import flatten_rating, month_start, normalize_columns
+from orderlake.functions.columns import flatten_rating, lead_time_days, month_start, normalize_columns
 from orderlake.operators import catalog as cat
 from orderlake.operators import quality, star
 from orderlake.operators.current import current_lines
@@ -25,7 +25,7 @@ from orderlake.sinks.files import write_csv
 from orderlake.sinks.releases import NewRelease
 from orderlake.sinks.tables import conform_schema, merge_by_key, overwrite_table, publish, write_counted
 from orderlake.sources.files import read_csv
-from orderlake.sources.workbook import read_workbooks
+from orderlake.sources.workbook import SHEETS, present_columns, read_tagged_rows, sheet_rows
 
 # Coarse partition of tables merged by ``row_id``: new volume brings new,
 # larger row ids, so a batch touches few of these buckets, about 100 MB each.
@@ -70,17 +70,40 @@ def fact_orders_by_month(spark: SparkSession, data_dir: str, database: str | Non
     return spark.table(qualified(db, MONTHLY_FACT))
 
 
-def publish_workbook_sheets(spark: SparkSession, folder: str, database: str) -> dict[str, DataFrame]:
+def publish_workbook_sheets(spark: SparkSession, folder: str, database: str, **options) -> dict[str, DataFrame]:
     """Publish the sheets of a folder of workbooks as ``sheet_orders``,
-    ``sheet_returns`` and ``sheet_people``; a missing sheet is an error."""
-    published = {}
-    for name, rows in read_workbooks(spark, folder).items():
+    ``sheet_returns`` and ``sheet_people``; a missing sheet is an error.
+
+    Each workbook is decoded once, into ``sheet_rows``.  ``options`` are those
+    of ``read_tagged_rows``.  Columns that no workbook has are left out.
+    """
+    overwrite_table(read_tagged_rows(spark, folder, **options), "sheet_rows", database)
+    tagged, published = spark.table(qualified(database, "sheet_rows")), {}
+    for name in SHEETS:
         table = f"sheet_{name.lower()}"
+        rows = sheet_rows(tagged, name)
+        rows = rows.select(*present_columns(tagged, name) or rows.columns)  # a sheet without a header is empty
         overwrite_table(normalize_columns(rows), table, database)
         published[name] = spark.table(qualified(database, table))
     return published
 
 
+def orders_from_workbooks(spark: SparkSession, folder: str, database: str, date_format: str | None = None) -> DataFrame:
+    """Current lines, with their lead times, of workbooks as people keep them:
+    with error cells, dates in several forms and missing columns.
+
+    The product, customer and people dimensions are published from the same
+    lines.  One whose columns no workbook has is skipped; ``workbook_dimensions``
+    tells the status of each.
+    """
+    sheets = publish_workbook_sheets(spark, folder, database, date_format=date_format, absent_columns=True)
+    lines = current_lines(sheets["Orders"])
+    status = publish({"dim_product": star.keyed_dim_product(lines), "dim_customer": star.keyed_dim_customer(lines),
+                      "dim_people": star.dim_people(lines)}, database)
+    overwrite_table(status, "workbook_dimensions", database)
+    return lines.withColumn("lead_time_days", lead_time_days())
+
+
 def fact_from_workbooks(spark: SparkSession, folder: str, payloads: DataFrame, database: str) -> DataFrame:
     """The enriched fact of a folder of order workbooks and the landed catalog responses."""
     sheets = publish_workbook_sheets(spark, folder, database)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import types as T
 
 from orderlake import schemas
+from orderlake.plans import warehouse
 from orderlake.sources.catalog_http import read_catalog_files
 from orderlake.sources.files import read_csv
 from orderlake.sources.workbook import read_workbook_sheet
@@ -100,3 +101,31 @@ def test_text_dates_of_a_workbook_are_parsed_and_malformed_ones_fail(spark, scra
     _minimal_workbook(path, {"Dates": cell(1, "Order Date") + cell(2, "5 March")})
     with pytest.raises(Exception, match="5 March"):
         read_workbook_sheet(spark, scratch_dir, "Dates", schema).collect()
+
+
+def test_untidy_workbooks_keep_their_values(spark, scratch_dir):
+    # Made-up lines: error cells, three forms of dates, cells without a reference, columns that are missing.
+    names = ["Row ID", "Order Date", "Ship Date", "Customer ID", "Customer Name", "Segment", "City", "State", "Country",
+             "Sales", "Loaded At"]
+    header = "".join(f'<c t="inlineStr"><is><t>{n}</t></is></c>' for n in names)
+    error = '<c t="e"><v>#N/A</v></c>'
+    place = '<c t="inlineStr"><is><t>x</t></is></c>' * 6
+
+    def text(value):
+        return f'<c t="inlineStr"><is><t>{value}</t></is></c>'
+
+    rows = [f'<c><v>1</v></c><c><v>45292.5</v></c><c t="d"><v>2024-01-04T11:00:00</v></c>{place}{error}<c><v>45300</v></c>',
+            f'<c><v>2</v></c>{text("01/02/2024 10:00:00")}{error}{place}<c><v>7.5</v></c>{text("01/09/2024 00:00:00.25")}']
+    orders = f"<row>{header}</row>" + "".join(f"<row>{r}</row>" for r in rows)
+    path = os.path.join(scratch_dir, "book.xlsx")
+    _minimal_workbook(path, {"Orders": orders, "Returns": "<row/>", "People": "<row/>"})
+    lines = warehouse.orders_from_workbooks(spark, scratch_dir, "untidy_books", "%m/%d/%Y %H:%M:%S")
+    assert "sub_category" not in lines.columns
+    got = {r.row_id: (r.order_date, r.ship_date, r.lead_time_days, r.sales, r.loaded_at.microsecond) for r in lines.collect()}
+    assert got == {1: (dt.datetime(2024, 1, 1, 12), dt.datetime(2024, 1, 4, 11), 2, None, 0),
+                   2: (dt.datetime(2024, 1, 2, 10), None, None, 7.5, 250_000)}
+    status = {r.table: r.status for r in spark.table("untidy_books.workbook_dimensions").collect()}
+    assert status == {"dim_product": "skipped_empty", "dim_customer": "loaded", "dim_people": "loaded"}
+    _minimal_workbook(path, {"Orders": orders.replace("01/02/2024", "2024-01-02"), "Returns": "<row/>", "People": "<row/>"})
+    with pytest.raises(Exception, match="does not match format"):
+        warehouse.orders_from_workbooks(spark, scratch_dir, "untidy_books", "%m/%d/%Y %H:%M:%S")
