@@ -28,15 +28,20 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(squeezed.cast("binary"), 256))
 
 
+def _append(rows: DataFrame, table: str, path: str, buckets: int) -> None:
+    (rows.select(*INDEX_COLUMNS).repartition(buckets, "digest")
+         .write.mode("append").format("parquet").option("path", path)
+         .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(table))
+    rows.sparkSession.catalog.refreshTable(table)
+
+
 def _append_new(groups: DataFrame, table: str, path: str, buckets: int) -> None:
+    """Append the texts that the index lacks; the first load starts with an empty index."""
     spark = groups.sparkSession
-    if spark.catalog.tableExists(table):
-        known = spark.table(table).select("digest").hint("merge")
-        groups = groups.join(known, "digest", "left_anti")
-    (groups.select(*INDEX_COLUMNS).repartition(buckets, "digest")
-           .write.mode("append").format("parquet").option("path", path)
-           .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(table))
-    spark.catalog.refreshTable(table)
+    if not spark.catalog.tableExists(table):
+        _append(spark.createDataFrame([], groups.schema), table, path, buckets)
+    known = spark.table(table).select("digest").hint("merge")
+    _append(groups.join(known, "digest", "left_anti"), table, path, buckets)
 
 
 def index_digests(docs: DataFrame, table: str, path: str, id_col: str = "doc_id",

@@ -39,8 +39,8 @@ def _letter_table() -> np.ndarray:
     return _letters
 
 
-def ranked_grams(text: str | None, top: int = PROFILE_GRAMS) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent n-grams of a text, most frequent first, and their counts.
+def ranked_grams(text: str | None, top: int | None = PROFILE_GRAMS) -> tuple[np.ndarray, np.ndarray]:
+    """The ``top`` most frequent n-grams of a text (all if None), most frequent first, and their counts.
 
     An n-gram is an integer of 21 bits a letter; 0 stands for a word's end.
     """
@@ -84,7 +84,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         langs, grams, counts = [], [], []
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            own, n = ranked_grams(text, top=10 * PROFILE_GRAMS)
+            own, n = ranked_grams(text, top=None)
             langs += [lang] * len(own)
             grams.append(own)
             counts.append(n)

@@ -6,8 +6,9 @@ templates' word pairs.  A hit votes for the diagonal (word position in the
 document less position in the template) on which a copy would lie.  Where all
 pairs of a phrase vote, the phrase stands there word for word.  For longer
 notices, votes of neighbouring diagonals are merged, so that a copy with words
-added or left out still counts, and the notice is found when enough of its
-pairs are covered.
+added or left out still counts.  Votes only propose a span; it is verified by
+the different template words it covers, and the notice is found when enough of its
+words stand there.
 
 Words are runs of ASCII letters, digits and all characters beyond ASCII, with
 A-Z in lower case.  A null or empty text has no words and no labels.  Repeated
@@ -45,9 +46,9 @@ NOTICES = [
     ("licensed under cc by nc 4 0", "cc-by-nc"),
 ]
 
-# Share of a notice's word pairs that a document must cover, and how many
+# Share of a notice's words that a document must cover, and how many
 # words may be added or missing between two covered stretches.
-NOTICE_SHARE = 0.85
+NOTICE_SHARE = 0.88
 NEIGHBOURS = 2
 
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -90,7 +91,7 @@ def scan_licenses(docs: DataFrame, templates: list[Template] | None = None, id_c
     """One row per document: ``doc_id``, ``n_words``; of the phrases ``n_base``
     (places), ``first_word``, ``last_word`` and ``base_labels``; ``labels`` of
     phrases and notices together; ``score``, the largest share of a template's
-    word pairs covered, or 0 without labels."""
+    words covered, or 0 without labels."""
     spark, templates = docs.sparkSession, TEMPLATES if templates is None else templates
     rows = [(t, k, int(h), len(x.words.split()) - 1) for t, x in enumerate(templates)
             for k, h in enumerate(pair_hashes(word_hashes(x.words)))]
@@ -106,14 +107,17 @@ def scan_licenses(docs: DataFrame, templates: list[Template] | None = None, id_c
                 .join(F.broadcast(positions), "pair", "left")  # as many rows as the templates have words
                 .where(F.col("template").isNotNull() | (F.coalesce("word", F.lit(0)) == 0)))
     lines = hits.groupBy("row", "n_words", "template", (F.col("word") - F.col("place")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.max("pairs").alias("pairs"))
+        F.collect_set("place").alias("places"), F.max("pairs").alias("pairs"))  # as many places as the template has
     # Neighbouring diagonals of one template in one document form a run.
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > NEIGHBOURS, F.lit(True))
     lines = lines.join(F.broadcast(names), "template", "left").withColumn(
         "run", F.sum((apart | F.col("exact")).cast("int")).over(order))
-    spans = lines.groupBy("row", "n_words", "template", "label", "exact", "run").agg(
-        F.least(F.sum("votes") / F.max("pairs"), F.lit(1.0)).alias("share"), F.min("diagonal").alias("start"))
+    spans = lines.select("*", F.explode_outer("places").alias("place")).groupBy(
+        "row", "n_words", "template", "label", "exact", "run").agg(
+        F.collect_set("place").alias("places"), F.max("pairs").alias("pairs"), F.min("diagonal").alias("start"))
+    covered = F.size(F.array_union("places", F.transform("places", lambda place: place + 1)))
+    spans = spans.withColumn("share", covered / (F.col("pairs") + 1))
     found = F.when(F.col("exact"), F.col("share") >= 1).otherwise(F.col("share") >= NOTICE_SHARE)
     base = found & F.col("exact")
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")

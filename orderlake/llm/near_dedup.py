@@ -155,8 +155,22 @@ def _open_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the
-    least id that links of at least ``percent`` similarity reach from it."""
+    least id that links of at least ``percent`` similarity reach from it.
+
+    Rows that share an id, or have none, are linked by their own texts.
+    """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    if texts.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return _group_texts(texts, words, percent)
+    rows = stored(texts.withColumn("row", F.monotonically_increasing_id()), "rows")
+    found = _group_texts(rows.select(F.col("row").alias("doc_id"), "text"), words, percent)
+    named = found.withColumnRenamed("doc_id", "row").join(rows.select("row", "doc_id"), "row")
+    least = named.groupBy("component_id").agg(F.min("doc_id").alias("least"))
+    return named.join(least, "component_id").select("doc_id", "n_shingles", F.col("least").alias("component_id"))
+
+
+def _group_texts(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` of texts with unique ids."""
     signed = stored(texts.mapInArrow(_sign(words), "doc_id bigint, n bigint, set_key binary, bands array<bigint>"),
                     "signatures")
     same = signed.where("set_key is not null").groupBy("set_key")
@@ -165,7 +179,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     firsts = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(members.join(firsts.select("bucket", "first"), "bucket"), "buckets")
     sets = stored(texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                       .dropDuplicates(["doc_id"])
                        .mapInArrow(_sets(words), "node bigint, shingles array<bigint>, places array<bigint>"), "sets")
     stars = members.where("first < node").select(F.col("first").alias("src"), F.col("node").alias("dst")).distinct()
     links = _confirm(stars, sets, percent)
@@ -191,7 +204,8 @@ def distinct_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     apart and all stay.
     """
     dropped = near_duplicates(docs.where(F.col(id_col).isNotNull()), words, percent, id_col, text_col) \
-        .where("doc_id != component_id").select(F.col("doc_id").alias("_dropped"))
+        .groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")) \
+        .where("not stays").select(F.col("doc_id").alias("_dropped"))
     row, = free_names(docs, "_row")
     rest = docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
     own = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
