@@ -47,17 +47,17 @@ def word_count(text: str | Column) -> Column:
 
 
 def running_total(df: DataFrame, keys: list[str], weight: Column, order: list[str | Column],
-                  out: str, rows: int) -> DataFrame:
+                  out: str, rows: int | Column) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over the rows before this one within its key.
 
     The order is a pseudo-random one that depends only on the ``order``
     values.  Rows are dealt into lanes by a hash of these values; a lane's
     start is the sum of the lanes before it, so a key that holds a third of
     all rows is still spread over many tasks.  ``rows`` is the row count of
-    ``df``, which sets the number of lanes.  Null keys form one key.
+    the key, which sets its number of lanes.  Null keys form one key.
     """
     lane, start = free_names(df, "_lane", "_start")
-    df = df.withColumn(lane, F.pmod(F.xxhash64(*order), F.lit(rows // LANE_ROWS + 1)))
+    df = df.withColumn(lane, F.pmod(F.xxhash64(*order), F.floor(F.lit(rows) / LANE_ROWS) + 1))
     earlier = (Window.partitionBy(*keys).orderBy(lane).rowsBetween(Window.unboundedPreceding, -1))
     starts = df.groupBy(*keys, lane).agg(F.sum(weight).alias(start))
     starts = starts.select(*[F.col(k).alias(f"{start}{i}") for i, k in enumerate([*keys, lane])],

@@ -7,9 +7,10 @@ of several randomised subsets of the lexicon.  Subsets keep from all of it down
 to a small share, so that two documents which differ in a few words still
 agree on most subsets, and half-alike ones on some.
 
-Terms are words in lower case (A-Z).  A document with too few lexicon terms to
-tell it from others is fingerprinted by all its terms; one without terms has an
-all-zero fingerprint.
+Terms are words in lower case (A-Z).  Every fingerprint has a second part made
+from all terms.  It is what counts when one of two documents has too few
+lexicon terms to tell it from others.  A document without terms has an all-zero
+fingerprint.
 Equal texts have equal fingerprints.  Null texts count as empty.
 """
 
@@ -32,13 +33,13 @@ RAREST, COMMONEST = 0.001, 0.05
 
 # Subsets of the lexicon: one keeps every term, twelve each one in 8, 32, 128 and 512.
 LEVELS = [(1, 1), (8, 12), (32, 12), (128, 12), (512, 12)]
-_ONE_IN = np.repeat(*np.array(LEVELS, np.uint64).T.astype(np.int64)).astype(np.uint64)[:, None]
-_SALTS = np.arange(1, len(_ONE_IN) + 1, dtype=np.uint64)[:, None]
+# Those of all terms; documents that need them are short or have few known words.
+PLAIN_LEVELS = LEVELS[:3]
 
 # Subsets of a level that must hold a term before the level counts.
 LEAST_USED = 4
 
-# Lexicon terms that a document must have to be fingerprinted by them alone.
+# Lexicon terms that two documents must have to be compared by them.
 LEAST_TERMS = 4
 
 # Distinct terms a task counts before it hands the counts on.
@@ -77,18 +78,27 @@ def learn_lexicon(docs: DataFrame, text_col: str = "text", rarest: float = RARES
     return np.sort(np.array([r.term for r in band.select("term").toLocalIterator()], np.int64).view(np.uint64))
 
 
+def _subset_hashes(own: np.ndarray, levels: list[tuple[int, int]]) -> list[int]:
+    """One 32-bit hash of the terms in each subset; 0 where there are none."""
+    one_in = np.repeat(*np.array(levels).T).astype(np.uint64)[:, None]
+    salts = np.arange(1, len(one_in) + 1, dtype=np.uint64)[:, None]
+    draws = (own[None, :] ^ salts) * np.uint64(0x9E3779B97F4A7C15)
+    draws ^= draws >> np.uint64(29)
+    draws *= np.uint64(0xBF58476D1CE4E5B9)
+    kept = (draws >> np.uint64(40)) % one_in == 0
+    return [xxhash.xxh32_intdigest(own[k].tobytes()) or 1 if k.any() else 0 for k in kept]
+
+
 def fingerprint(text: str, lexicon: np.ndarray) -> np.ndarray:
-    """One 32-bit hash for each subset; 0 where the document has no term in it."""
+    """The number of lexicon terms (up to ``LEAST_TERMS``), then the hashes of
+    the subsets of lexicon terms, then those of all terms."""
     own = terms(text)
+    known = own[:0]
     if len(lexicon):
         at = np.minimum(np.searchsorted(lexicon, own), len(lexicon) - 1)
         known = own[lexicon[at] == own]
-        own = known if len(known) >= LEAST_TERMS else own
-    draws = (own[None, :] ^ _SALTS) * np.uint64(0x9E3779B97F4A7C15)
-    draws ^= draws >> np.uint64(29)
-    draws *= np.uint64(0xBF58476D1CE4E5B9)
-    kept = (draws >> np.uint64(40)) % _ONE_IN == 0
-    return np.array([xxhash.xxh32_intdigest(own[k].tobytes()) or 1 if k.any() else 0 for k in kept], np.uint32)
+    return np.array([min(len(known), LEAST_TERMS), *_subset_hashes(known, LEVELS), *_subset_hashes(own, PLAIN_LEVELS)],
+                    np.uint32)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -97,8 +107,10 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     apart, sparse ones see what half-alike documents have in common."""
     if np.array_equal(a, b):
         return 1.0
-    best, start = 0.0, 0
-    for _, subsets in LEVELS:
+    by_lexicon = min(a[0], b[0]) >= LEAST_TERMS
+    levels, start = (LEVELS, 1) if by_lexicon else (PLAIN_LEVELS, 1 + sum(n for _, n in LEVELS))
+    best = 0.0
+    for _, subsets in levels:
         own, other = a[start:start + subsets], b[start:start + subsets]
         used = int(((own != 0) | (other != 0)).sum())
         if used >= LEAST_USED:
@@ -135,7 +147,7 @@ def _in_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return (docs.join(F.broadcast(before), F.col("doc_id") == F.col("first"), "left")  # one row per block
                 .withColumn("at", F.explode(F.when(F.col("first").isNull(), F.array(own)).otherwise(F.array(own, follows))))
                 .select("at.block", "at.last", "doc_id", "text")
-                .repartition(parts, "block").sortWithinPartitions("block", "last", "doc_id"))
+                .repartitionById(parts, F.col("block")).sortWithinPartitions("block", "last", "doc_id"))
 
 
 def compare_with_next(docs: DataFrame, lexicon: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

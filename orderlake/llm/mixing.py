@@ -108,7 +108,7 @@ def _plan_source(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("size")
     extra = choose_counts(rows["size"].to_numpy(), rows["docs"].to_numpy(), int(round(target)) - copies * size) \
         if size else np.zeros(len(rows), np.int64)
-    return pd.DataFrame({"source": rows.source, "size": rows["size"], "copies": copies, "extra": extra})
+    return pd.DataFrame({"source": rows.source, "size": rows["size"], "docs": rows["docs"], "copies": copies, "extra": extra})
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share: float = 1.5, max_repeat: int = 2,
@@ -117,7 +117,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share: floa
     ``target`` (words the source should give) and ``copies`` (how often the mix
     takes the document).  Clashing names are extended with underscores.
     """
-    size, whole, target, copies, extra, rank = free_names(docs, "size", "source_size", "target", "copies", "_extra", "_rank")
+    size, whole, target, copies, extra, rank, alike, from_source, of_size = free_names(
+        docs, "size", "source_size", "target", "copies", "_extra", "_rank", "_alike", "_source", "_size")
     docs = docs.withColumn(size, word_count(text_col))
     counts = stored(docs.groupBy(F.col(source_col).alias("source"), F.col(size).alias("size"))
                         .agg(F.count(F.lit(1)).alias("docs")), "lengths")
@@ -127,16 +128,17 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share: floa
     with_target = counts.join(other, counts["source"].eqNullSafe(other["_source"])).drop("_source")
     kind = docs.schema[source_col].dataType.simpleString()
     plan = with_target.groupBy("source").applyInPandas(
-        _plan_source, f"source {kind}, size bigint, copies bigint, extra bigint")
+        _plan_source, f"source {kind}, size bigint, docs bigint, copies bigint, extra bigint")
     plan = stored(plan.join(other, plan["source"].eqNullSafe(other["_source"])).select(
-        F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("copies").alias("_copies"),
-        F.col("extra").alias(extra), F.col("source_size").alias("_source_size"), F.col("target").alias("_target")), "mix")
-    rows = counts.agg(F.sum("docs")).first()[0] or 0
-    ranked = running_total(docs, [source_col, size], F.lit(1), [F.xxhash64(F.lit(seed), id_col), id_col], rank, rows)
-    same = ranked[source_col].eqNullSafe(plan["_source"]) & (ranked[size] == plan["_size"])
-    taken = F.when(ranked[size] == 0, 1).otherwise(plan["_copies"] + (ranked[rank] < plan[extra]).cast("int"))
-    return ranked.join(plan, same).select(*[ranked[c] for c in docs.columns], plan["_source_size"].alias(whole),
-                                          plan["_target"].alias(target), taken.cast("bigint").alias(copies))
+        F.col("source").alias(from_source), F.col("size").alias(of_size), F.col("docs").alias(alike),
+        F.col("copies").alias(copies), F.col("extra").alias(extra), F.col("source_size").alias(whole),
+        F.col("target").alias(target)), "mix")
+    same = docs[source_col].eqNullSafe(plan[from_source]) & (docs[size] == plan[of_size])
+    planned = docs.join(plan, same).drop(from_source, of_size)
+    ranked = running_total(planned, [source_col, size], F.lit(1), [F.xxhash64(F.lit(seed), id_col), id_col], rank,
+                           F.col(alike))
+    taken = F.when(F.col(size) == 0, 1).otherwise(F.col(copies) + (F.col(rank) < F.col(extra)).cast("int"))
+    return ranked.select(*docs.columns, whole, target, taken.cast("bigint").alias(copies))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -4,10 +4,10 @@ A document's ids (its text's, then an end id) are cut into full sequences and
 a remainder.  Remainders are packed by minimum bin slack: only how many there
 are of each length matters, so the plan is made once from that small table.
 Each window starts with the longest remaining length; a subset-sum dynamic
-programme over a bitset finds the lengths that fill it exactly, and the
-pattern is repeated while its lengths last.  Remainders that no pattern fills
-exactly are laid end to end and cut at sequence ends, the last sequences at
-powers of two, so no padding is left.
+programme over a bitset finds the lengths that fill it exactly or, once none
+do, come closest, and the pattern is repeated while its lengths last.  The last
+remainders are laid end to end and cut: they fill the gaps of those windows,
+then further sequences, the last ones at powers of two, so no padding is left.
 
 Null texts count as empty and yield only the end id.  Rows are told apart by
 position, so repeated rows are packed once each.  An empty table gives no pieces.
@@ -15,9 +15,11 @@ position, so repeated rows are packed once each.  An empty table gives no pieces
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +30,11 @@ from orderlake.llm.common import running_total, stored
 from orderlake.llm.tokens import TEXTS, encoder, slices, text_list
 
 
-def fill_exactly(counts: dict[int, int], capacity: int) -> dict[int, int] | None:
-    """How many of each length sum to ``capacity``, using at most ``counts`` of
-    each; longer lengths are preferred.  None when no choice does."""
-    if capacity == 0:
-        return {}
+def fill_closest(counts: dict[int, int], capacity: int) -> dict[int, int]:
+    """How many of each length, using at most ``counts`` of each, sum to
+    ``capacity`` or as closely below it as any choice does."""
     reach, mask, steps = 1, (1 << capacity + 1) - 1, []
-    for length in sorted((n for n in counts if n <= capacity)):
+    for length in sorted(n for n in counts if n <= capacity):
         left, part = min(counts[length], capacity // length), 1
         while left > 0:
             part = min(part, left)
@@ -43,13 +43,12 @@ def fill_exactly(counts: dict[int, int], capacity: int) -> dict[int, int] | None
             left, part = left - part, part * 2
         if reach >> capacity & 1:
             break
-    if not reach >> capacity & 1:
-        return None
+    at = reach.bit_length() - 1
     chosen: dict[int, int] = defaultdict(int)
     for length, part, before in reversed(steps):
-        if not before >> capacity & 1:
+        if not before >> at & 1:
             chosen[length] += part
-            capacity -= length * part
+            at -= length * part
     return dict(chosen)
 
 
@@ -59,13 +58,17 @@ class PackingPlan:
 
     ``runs[length]`` lists (first rank, first sequence, copies per sequence,
     offset); ranks from ``loose[length][0]`` on lie in the stream that is cut
-    freely, from position ``loose[length][1]``.
+    freely, from position ``loose[length][1]``.  The stream fills ``gaps``
+    first: (first position, first sequence, size, offset), of equal sequences
+    together.
     """
 
     capacity: int
     runs: dict[int, list[tuple[int, int, int, int]]] = field(default_factory=lambda: defaultdict(list))
     loose: dict[int, tuple[int, int]] = field(default_factory=dict)
+    gaps: list[tuple[int, int, int, int]] = field(default_factory=list)
     sequences: int = 0
+    gap_total: int = 0
     loose_total: int = 0
 
     def place(self, length: int, rank: int) -> list[tuple[int, int, int]]:
@@ -79,49 +82,59 @@ class PackingPlan:
         position += (rank - first) * length
         pieces = []
         while length:
-            sequence, begin, size = self._window(position)
+            sequence, offset, begin, size = self._window(position)
             take = min(length, begin + size - position)
-            pieces.append((sequence, position - begin, take))
+            pieces.append((sequence, offset + position - begin, take))
             position, length = position + take, length - take
         return pieces
 
-    def _window(self, position: int) -> tuple[int, int, int]:
-        """The sequence of the free stream that holds a position: number, start, size."""
-        whole, rest = divmod(self.loose_total, self.capacity)
-        at = position // self.capacity
+    def _window(self, position: int) -> tuple[int, int, int, int]:
+        """The window that holds a position of the free stream: its sequence and
+        offset there, its start in the stream and its size."""
+        if position < self.gap_total:
+            start, sequence, size, offset = self.gaps[bisect_right(self.gaps, position, key=itemgetter(0)) - 1]
+            nth = (position - start) // size
+            return sequence + nth, offset, start + nth * size, size
+        whole, rest = divmod(self.loose_total - self.gap_total, self.capacity)
+        at = (position - self.gap_total) // self.capacity
         if at < whole:
-            return self.sequences + at, at * self.capacity, self.capacity
-        begin, number = whole * self.capacity, self.sequences + whole
+            return self.sequences + at, 0, self.gap_total + at * self.capacity, self.capacity
+        begin, number = self.gap_total + whole * self.capacity, self.sequences + whole
         while True:
             size = 1 << rest.bit_length() - 1
             if position < begin + size:
-                return number, begin, size
+                return number, 0, begin, size
             begin, number, rest = begin + size, number + 1, rest - size
 
 
 def plan_remainders(counts: dict[int, int], capacity: int) -> PackingPlan:
-    """Plan all remainders from the number of each length (below ``capacity``)."""
+    """Plan all remainders from the number of each length (below ``capacity``):
+    first the windows that can be filled exactly, then the closest fillings."""
     plan, used, left = PackingPlan(capacity), defaultdict(int), dict(counts)
-    for longest in sorted(counts, reverse=True):
-        while left[longest]:
-            left[longest] -= 1
-            pattern = fill_exactly({n: c for n, c in left.items() if c}, capacity - longest)
-            left[longest] += 1
-            if pattern is None:
-                break
-            pattern[longest] = pattern.get(longest, 0) + 1
-            times = min(left[n] // c for n, c in pattern.items())
-            offset = 0
-            for n, c in pattern.items():
-                plan.runs[n].append((used[n], plan.sequences, c, offset))
-                used[n], left[n], offset = used[n] + c * times, left[n] - c * times, offset + c * n
-            plan.sequences += times
-        if left[longest]:  # only what stays here goes to the free stream
-            plan.loose[longest] = (counts[longest] - left[longest], plan.loose_total)
-            plan.loose_total += left[longest] * longest
-            left[longest] = 0
+    total = sum(n * c for n, c in counts.items())
+    for exact in (True, False):
+        for longest in sorted(counts, reverse=True):
+            while left[longest]:
+                others = {n: c - (n == longest) for n, c in left.items() if c}
+                pattern = fill_closest(others, capacity - longest)
+                pattern[longest] = pattern.get(longest, 0) + 1
+                size = sum(n * c for n, c in pattern.items())
+                # What is left must be enough to fill all gaps.
+                times = min((total - plan.gap_total) // capacity, *(left[n] // c for n, c in pattern.items()))
+                if not times or exact and size < capacity:
+                    break
+                offset = 0
+                for n, c in pattern.items():
+                    plan.runs[n].append((used[n], plan.sequences, c, offset))
+                    used[n], left[n], offset = used[n] + c * times, left[n] - c * times, offset + c * n
+                if size < capacity:
+                    plan.gaps.append((plan.gap_total, plan.sequences, capacity - size, size))
+                    plan.gap_total += times * (capacity - size)
+                plan.sequences += times
+                total -= times * size
     for n in counts:
-        plan.loose.setdefault(n, (counts[n], 0))
+        plan.loose[n] = (used[n], plan.loose_total)
+        plan.loose_total += left[n] * n
     return plan
 
 
@@ -178,10 +191,12 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int =
                         .mapInArrow(_tokenize(tokenizer_path, end_id), f"doc_id {kind}, tokens bigint, ids binary")
                         .withColumn("row", F.monotonically_increasing_id()), "tokens")
     lengths = tokens.select("row", "tokens", (F.col("tokens") % capacity).alias("rest"))
-    rows = lengths.count()
-    # One count for each length below the capacity.
-    counts = {r[0]: r[1] for r in lengths.where("rest > 0").groupBy("rest").count().collect()}
-    ranked = running_total(lengths, ["rest"], F.lit(1), ["row"], "rank", rows)
+    # One row for each length below the capacity.
+    alike = lengths.groupBy("rest").agg(F.count(F.lit(1)).alias("alike"))
+    counts = {r.rest: r.alike for r in alike.collect()}
+    rows = sum(counts.values())
+    counts.pop(0, None)
+    ranked = running_total(lengths.join(alike, "rest"), ["rest"], F.lit(1), ["row"], "rank", F.col("alike"))
     ranked = running_total(ranked, [], F.floor(F.col("tokens") / capacity), ["row"], "full", rows)
     return (tokens.join(ranked.select("row", "full", "rank"), "row")
                   .select("doc_id", "tokens", "ids", "full", "rank")

@@ -5,7 +5,8 @@ strings.  Every other long string is scored by two first-order character
 Markov models, one of random strings and one of ordinary identifiers: the
 log-likelihood ratio per character says which of them wrote it.  Both models
 are learned from labelled samples; ``label_strings`` makes such samples from a
-corpus, taking what the patterns find as random and the rest as ordinary.
+corpus, taking what the patterns find as random if it has a digit, and strings
+outside of their finds as ordinary.
 
 A null or empty text has no spans.  Every row gives one result; an empty table
 gives none.  Without samples both models are uniform and find nothing.
@@ -34,6 +35,7 @@ _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("[0-9a-f]{24,}")
 _STRING = re.compile("[A-Za-z0-9+/_=-]{16,}")
 _SAMPLE = re.compile("[A-Za-z0-9+/_=-]{6,}")
+_DIGIT = re.compile("[0-9]")
 
 # Characters of candidate strings; all others share the last place.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
@@ -77,8 +79,10 @@ def label_strings(docs: DataFrame, text_col: str = "text", sample_docs: int = SA
             strings, random = [], []
             for text in text_list(batch.column(0)):
                 secret = list(_values(text))
-                strings += [text[a:b] for a, b in secret]
-                random += [True] * len(secret)
+                # Values without a digit may be names or passwords, so they teach neither model.
+                sure = [text[a:b] for a, b in secret if _DIGIT.search(text, a, b)]
+                strings += sure
+                random += [True] * len(sure)
                 plain = [m[0] for m in _SAMPLE.finditer(text) if not any(a < m.end() and m.start() < b for a, b in secret)]
                 strings += plain
                 random += [False] * len(plain)
