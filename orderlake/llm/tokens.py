@@ -33,6 +33,17 @@ def _lowered(text: str) -> str:
         return text
 
 
+class _Known(dict):
+    """Ids of each piece; a piece looked up in vain gives None and joins ``unseen``."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.unseen: list[str] = []
+
+    def __missing__(self, piece: str) -> None:
+        self.unseen.append(piece)
+
+
 class TextEncoder:
     """Encodes texts to ids (little-endian unsigned 32-bit), remembering the pieces it has met.
 
@@ -60,7 +71,7 @@ class TextEncoder:
         if self.pieces is not None:
             self.separator_id = np.frombuffer(self._ids(self.separator), "<u4")[0]
         self.lowers = '"Lowercase"' in json.dumps(config.get("normalizer"))
-        self.known: dict[str, bytes] = {}
+        self.known = _Known()
 
     def _ids(self, text: str) -> bytes:
         return self._all_ids([text])[0]
@@ -92,12 +103,21 @@ class TextEncoder:
             self.known.clear()
         if self.lowers:
             texts = [_lowered(t) for t in texts]
-        split = [self.pieces.findall(t) for t in texts]
-        new = set().union(*split).difference(self.known)
-        if new:
-            self._learn(list(new))
-        find = self.known.__getitem__
-        return [b"".join(map(find, pieces)) for pieces in split]
+        find, unseen = self.known.__getitem__, self.known.unseen
+        found, waiting = [], []
+        for nth, text in enumerate(texts):
+            before, pieces = len(unseen), self.pieces.findall(text)
+            ids = list(map(find, pieces))
+            if len(unseen) > before:
+                waiting.append((nth, pieces, ids))
+                ids = []
+            found.append(b"".join(ids))
+        if unseen:
+            self._learn(list(set(unseen)))
+            unseen.clear()
+        for nth, pieces, ids in waiting:
+            found[nth] = b"".join([find(piece) if raw is None else raw for piece, raw in zip(pieces, ids)])
+        return found
 
 
 _encoders: dict[str, TextEncoder] = {}
