@@ -5,16 +5,21 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # White space as Unicode defines it, which is what tokenizer files mean by \s.
 _SPACE = "\t-\r \x85\xa0  -     　"
 # A run of Latin letters that a blank or plain punctuation ends: always a piece of its own.
-_WORD = "[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ɏ]++(?=[ \n.,|]|$)"
+# Not so with \u0130, whose lower case ends in a combining mark.
+_WORD = "[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-ɏ]++(?=[ \n.,|]|$)"
+# A single word of Latin-1 letters, which the BPE model can encode without the steps before it.
+_PLAIN = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
 
 # Encoded pieces that a process remembers before it starts anew.
 REMEMBERED = 1_300_000
@@ -33,6 +38,17 @@ def _lowered(text: str) -> str:
         return text
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level files write for each byte: itself where it is
+    printable in Latin-1, else the next free code point from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + nth) for nth, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class _Known(dict):
     """Ids of each piece; a piece looked up in vain gives None and joins ``unseen``."""
 
@@ -48,7 +64,9 @@ class TextEncoder:
     """Encodes texts to ids (little-endian unsigned 32-bit), remembering the pieces it has met.
 
     Byte-level and word-level BPE files encode each white-space-separated
-    piece by itself, so a piece is encoded once and then looked up.  Files of
+    piece by itself, so a piece is encoded once and then looked up.  Arrow
+    splits the texts at blanks and line ends and finds the distinct parts, so
+    Python sees a part once for many texts.  Files of
     other kinds encode every text as a whole.  Strings of special tokens that
     stand in a text are ordinary text.
     """
@@ -65,9 +83,14 @@ class TextEncoder:
                 and not config.get("normalizer"):
             self.pieces = re.compile(f" ?{_WORD}| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
             self.separator = "\n"
+            self.marked = {" ": "\0 ", "\n": "\0\n"}
+            # Longer runs of white space can be one piece, so they may not be split.
+            self.unsplit = f"[{_SPACE}][ \n](?:[{_SPACE}]|$)|\\x00"
         elif config["model"].get("end_of_word_suffix") and not self._ids(" \n"):
             self.pieces = re.compile(f"{_WORD}|[^ \n\t\r]+")
             self.separator = " \0 "
+            self.marked = {" ": "\0", "\n": "\0"}
+            self.unsplit = "\\x00"
         if self.pieces is not None:
             self.separator_id = np.frombuffer(self._ids(self.separator), "<u4")[0]
         self.lowers = '"Lowercase"' in json.dumps(config.get("normalizer"))
@@ -81,7 +104,16 @@ class TextEncoder:
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> None:
-        """Encode unseen pieces, many in one call, joined by a separator that has an id of its own."""
+        """Encode unseen pieces: plain words by the model alone, the others many in
+        one call, joined by a separator that has an id of its own."""
+        model, others = self.tokenizer.model, []
+        for piece in new:
+            if _PLAIN.fullmatch(piece):
+                word = (piece.lower() if self.lowers else piece).encode().decode("latin-1").translate(_BYTE_LETTERS)
+                self.known[piece] = array("I", [t.id for t in model.tokenize(word)]).tobytes()
+            else:
+                others.append(piece)
+        new = others
         mark = self.separator.strip(" ")
         joined = [p for p in new if mark not in p and not p.isspace()]
         if len(joined) < len(new):
@@ -96,13 +128,7 @@ class TextEncoder:
             else:  # a piece holds the separator's id
                 self.known.update(zip(group, self._all_ids(group)))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if self.pieces is None:
-            return self._all_ids(texts)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if self.lowers:
-            texts = [_lowered(t) for t in texts]
+    def _by_pieces(self, texts: list[str]) -> list[bytes]:
         find, unseen = self.known.__getitem__, self.known.unseen
         found, waiting = [], []
         for nth, text in enumerate(texts):
@@ -119,6 +145,38 @@ class TextEncoder:
             found[nth] = b"".join([find(piece) if raw is None else raw for piece, raw in zip(pieces, ids)])
         return found
 
+    def _by_parts(self, texts: pa.Array) -> list[bytes]:
+        if not len(texts):
+            return []
+        for blank, marked in self.marked.items():
+            texts = pc.replace_substring(texts, blank, marked)
+        split = pc.split_pattern(texts, "\0")
+        parts = split.values.dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+        found = list(map(self.known.get, distinct))
+        missed = [nth for nth, raw in enumerate(found) if raw is None]
+        for nth, raw in zip(missed, self._by_pieces([distinct[nth] for nth in missed])):
+            found[nth] = self.known[distinct[nth]] = raw
+        ids = pa.array(found, pa.large_binary()).take(parts.indices)
+        # The ids of all parts now lie end to end, so a text's ids are one stretch.
+        _, ends, raw = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        raw = memoryview(raw or b"")
+        return [bytes(raw[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if self.pieces is None or not texts:
+            return self._all_ids(texts)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        if self.lowers:
+            texts = [_lowered(t) for t in texts]
+        column = pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(column, self.unsplit)
+        parts = iter(self._by_parts(column.filter(pc.invert(whole))))
+        pieces = iter(self._by_pieces(column.filter(whole).to_pylist()))
+        return [next(pieces if w else parts) for w in whole.to_pylist()]
+
 
 _encoders: dict[str, TextEncoder] = {}
 
