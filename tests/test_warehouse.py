@@ -231,3 +231,21 @@ def test_dashboard_over_the_published_fact_matches_the_computed_one(spark, small
     computed = sorted(tuple(r) for r in dashboard.sales_report(
         spark, small_dir, "2020-01-01", "2023-06-30", ["Kitchen"]).collect())
     assert_same_rows(stored, computed, ordered=True)
+
+
+def test_csv_export_is_compressed(spark, scratch_dir):
+    from orderlake.sinks.files import write_csv
+
+    path = os.path.join(scratch_dir, "repeated")
+    write_csv(spark.range(1000).selectExpr("id", "repeat('long description ', 50) AS text"), path)
+    assert sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path)) < 100_000
+
+
+def test_whole_lines_are_current_and_mostly_stay_in_place(spark, odd_dir):
+    from orderlake import sources
+    from orderlake.operators.current import whole_current_lines
+
+    whole = whole_current_lines(sources.order_lines(spark, odd_dir))
+    assert_same_rows(rows(whole), rows(warehouse.current(spark, odd_dir)))
+    once = whole._jdf.queryExecution().optimizedPlan().children().head()
+    assert "Window" not in once.toString() and "Join" in once.toString()
