@@ -143,10 +143,10 @@ def current_order_lines(spark: SparkSession, data_dir: str, database: str | None
     The table is partitioned by blocks of row ids; a merge rewrites only the
     blocks its rows fall in.
     """
-    lines = current(spark, data_dir)
+    lines = whole_current_lines(sources.order_lines(spark, data_dir))
     merge_by_key(lines, "current_order_lines", ["row_id"], [F.col("loaded_at").desc()],
                  database=database or default_database(data_dir),
-                 bucket_col="row_block", bucket_expr=row_block())
+                 bucket_col="row_block", bucket_expr=row_block(), keys_once=True)
     return lines
 
 

@@ -216,12 +216,13 @@ def touched_partitions(stored: DataFrame, incoming: DataFrame, column: str) -> D
 
 def merge_by_key(incoming: DataFrame, table: str, keys: list[str], order_cols: list,
                  database: str | None = None, bucket_col: str | None = None,
-                 bucket_expr: F.Column | None = None) -> str:
+                 bucket_expr: F.Column | None = None, keys_once: bool = False) -> str:
     """Upsert ``incoming`` into ``table``: per key, the row that sorts first by
     ``order_cols`` wins among the stored and the incoming rows.
 
     With ``bucket_col``/``bucket_expr`` the table is partitioned by that bucket
-    and only buckets present in ``incoming`` are rewritten.
+    and only buckets present in ``incoming`` are rewritten.  ``keys_once`` says
+    that ``incoming`` has one row a key, so that a first load is written as it is.
     """
     spark = incoming.sparkSession
     ensure_database(spark, database)
@@ -231,7 +232,7 @@ def merge_by_key(incoming: DataFrame, table: str, keys: list[str], order_cols: l
         incoming = incoming.withColumn(bucket_col, bucket_expr)
     stored = stored_table(spark, database, table)
     if stored is None:
-        save_table(latest_by_key(incoming, keys, order_cols), table, database,
+        save_table(incoming if keys_once else latest_by_key(incoming, keys, order_cols), table, database,
                    [bucket_col] if bucket_col else None)
         return name
     columns = stored.columns
