@@ -157,7 +157,7 @@ def quarantined_order_lines(spark: SparkSession, data_dir: str, database: str |
     others go unchanged to ``valid_order_lines``.
     """
     db = database or default_database(data_dir)
-    valid, failed = quality.split_valid(current(spark, data_dir))
+    valid, failed = quality.split_valid(whole_current_lines(sources.order_lines(spark, data_dir)))
     overwrite_table(valid, "valid_order_lines", db)
     overwrite_table(failed, "quarantined_order_lines", db)
     return spark.table(qualified(db, "quarantined_order_lines")).select("row_id", "source_file", "reason")
