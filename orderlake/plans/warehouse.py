@@ -209,7 +209,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, database: str | None =
     """
     db = database or default_database(data_dir)
     ensure_database(spark, db)
-    first = publish({"fact_orders": conform_schema(fact(spark, data_dir), keep_decimals=True)}, db)
+    first = publish({"fact_orders": conform_schema(whole_fact(spark, data_dir), keep_decimals=True)}, db)
     published = spark.table(qualified(db, "fact_orders")) if first.first()["status"] == "loaded" else None
     base = published if published is not None else fact(spark, data_dir)
     rest = publish({
