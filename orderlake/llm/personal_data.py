@@ -56,8 +56,7 @@ GENERATORS = [(kind, re.compile(form, re.ASCII | re.IGNORECASE)) for kind, form
     ("phone", r"(?<![\w+])(?=([0-9]{9,12})(?!\w))"),
 ]]
 
-# Documents that the trees learn from, about, and the precision their threshold must reach.
-SAMPLE_DOCS = 20_000
+# The precision that a threshold must reach.
 PRECISION = 0.98
 
 # Untouched candidates are clean where rewritten spans make up less than this share of their like.
@@ -211,18 +210,16 @@ def _proposed(text: Column) -> Column:
                                  "more:array<struct<kind:string,start:bigint,end:bigint,features:array<double>>>>")(text)
 
 
-def learn_trees(docs: DataFrame, text_col: str = "text",
-                sample_docs: int = SAMPLE_DOCS) -> tuple[GBTClassificationModel, dict[str, float]] | None:
-    """Boosted trees over examples from about ``sample_docs`` documents, and for
-    each kind the least score at which held-out examples reach the wanted
-    precision.  Kinds without held-out personal data take that of all together.
+def learn_trees(docs: DataFrame, text_col: str = "text") -> tuple[GBTClassificationModel, dict[str, float]] | None:
+    """Boosted trees over examples from all documents, and for each kind the
+    least score at which held-out examples reach the wanted precision.  Kinds
+    without held-out personal data take that of all together.
 
     First trees tell rewritten spans from all else; untouched candidates that
     they find unlike rewritten spans are clean, the others stay out of learning.
     """
-    share = int(1_000_000 * min(1.0, sample_docs / max(1, docs.count())))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    chosen = docs.select(F.col(text_col).cast("string").alias("text")).where(draw < share)
+    chosen = docs.select(F.col(text_col).cast("string").alias("text"))
     rows = (chosen.select(draw.alias("draw"), F.explode(F.arrow_udf(
                 _learnable, "array<struct<label:int,features:array<double>>>")(F.col("text"))).alias("c"))
                   .select((F.col("draw") % 4 == 0).alias("held"), F.col("c.label").cast("double").alias("known"),
