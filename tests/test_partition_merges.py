@@ -155,3 +155,22 @@ def test_a_stopped_first_load_can_be_started_again(spark, small_dir):
     assert not tables.table_exists(spark, "stopped_first", incremental.FACT_TABLE)
     loaded = incremental.incremental_fact_load(spark, small_dir, "stopped_first")
     assert loaded.count() == warehouse.fact(spark, small_dir).count()
+
+
+@pytest.fixture()
+def no_automatic_broadcast(spark):
+    """As with large tables: only what a job marks is sent to every executor."""
+    with_default = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_default)
+
+
+def test_merged_fact_rows_are_not_shuffled(spark, no_automatic_broadcast):
+    schema = "row_id bigint, loaded_at bigint, value string"
+    stored = spark.createDataFrame([(1, 1, "old"), (1, 1, "old, second match"), (2, 2, "newer"), (3, 1, "same"), (5, 1, "kept")], schema)
+    incoming = spark.createDataFrame([(1, 2, "new"), (1, 2, "new, second match"), (2, 1, "late"), (3, 1, "again"), (4, 1, "first")], schema)
+    merged = incremental.merge_fact_rows(stored, incoming)
+    assert sorted((r.row_id, r.value) for r in merged.collect()) == [
+        (1, "new"), (1, "new, second match"), (2, "newer"), (3, "again"), (4, "first"), (5, "kept")]
+    assert "Exchange hashpartitioning" not in merged._jdf.queryExecution().toString()
