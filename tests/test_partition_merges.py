@@ -174,3 +174,10 @@ def test_merged_fact_rows_are_not_shuffled(spark, no_automatic_broadcast):
     assert sorted((r.row_id, r.value) for r in merged.collect()) == [
         (1, "new"), (1, "new, second match"), (2, "newer"), (3, "again"), (4, "first"), (5, "kept")]
     assert "Exchange hashpartitioning" not in merged._jdf.queryExecution().toString()
+
+
+def test_rows_of_a_touched_partition_stay_in_their_tasks(spark, no_automatic_broadcast):
+    stored = spark.createDataFrame([(i, i % 3) for i in range(30)], "id bigint, block bigint")
+    touched = tables.touched_partitions(stored, stored.where("block = 1"), "block")
+    assert {r.id for r in touched.collect()} == set(range(1, 30, 3))
+    assert "SortMergeJoin" not in touched._jdf.queryExecution().toString()
