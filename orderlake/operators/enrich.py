@@ -19,8 +19,8 @@ from orderlake.session import shared_dir
 MOST_SENT = 100_000_000
 
 
-def sent_if_small(records: DataFrame) -> DataFrame:
-    """``records``, stored, and marked for a broadcast join if they are small.
+def stored_and_small(records: DataFrame) -> tuple[DataFrame, bool]:
+    """``records``, stored, and whether they are small enough for a broadcast join.
 
     Spark can't tell the size of parsed records before it has shuffled the
     lines that they are joined to, so they are measured first.
@@ -28,7 +28,13 @@ def sent_if_small(records: DataFrame) -> DataFrame:
     shared_dir(records.sparkSession)
     stored = records.checkpoint()
     size = stored.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= MOST_SENT else stored
+    return stored, size <= MOST_SENT
+
+
+def sent_if_small(records: DataFrame) -> DataFrame:
+    """``records``, stored, and marked for a broadcast join if they are small."""
+    stored, small = stored_and_small(records)
+    return F.broadcast(stored) if small else stored
 
 
 def join_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from orderlake.functions.columns import flatten_rating, lead_time_days, month_st
 from orderlake.operators import catalog as cat
 from orderlake.operators import quality, star
 from orderlake.operators.current import current_lines, whole_current_lines
-from orderlake.operators.enrich import join_catalog, join_returns, sent_if_small
+from orderlake.operators.enrich import join_catalog, join_returns, sent_if_small, stored_and_small
 from orderlake.operators.fact import build_fact
 from orderlake.plans.common import catalog, current, default_database
 from orderlake.session import ensure_database, job_dir, qualified
@@ -75,9 +75,16 @@ def fact_orders_by_month(spark: SparkSession, data_dir: str, database: str | Non
     """Publish the fact partitioned by the month of the order date, replacing
     the last publication, so that reports over a date range read its months only."""
     db = database or default_database(data_dir)
-    monthly = whole_fact(spark, data_dir).withColumn("order_month", month_start("order_date"))
-    # Rebalancing writes few files for each month and splits large months.
-    overwrite_table(monthly.hint("rebalance", "order_month"), MONTHLY_FACT, db, partition_by=["order_month"])
+    returns, few_returns = stored_and_small(sources.order_returns(spark, data_dir))
+    items, few_items = stored_and_small(catalog(spark, data_dir))
+    lines = whole_current_lines(sources.order_lines(spark, data_dir)).withColumn("order_month", month_start("order_date"))
+    # Rebalancing writes few files for each month and splits large months.  Lines
+    # are shorter before they have catalog texts, but joins that shuffle would deal them anew.
+    if few_returns and few_items:
+        monthly = build_fact(lines.hint("rebalance", "order_month"), F.broadcast(returns), F.broadcast(items))
+    else:
+        monthly = build_fact(lines, returns, items).hint("rebalance", "order_month")
+    overwrite_table(monthly, MONTHLY_FACT, db, partition_by=["order_month"])
     return spark.table(qualified(db, MONTHLY_FACT))
 
 

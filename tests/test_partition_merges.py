@@ -181,3 +181,13 @@ def test_rows_of_a_touched_partition_stay_in_their_tasks(spark, no_automatic_bro
     touched = tables.touched_partitions(stored, stored.where("block = 1"), "block")
     assert {r.id for r in touched.collect()} == set(range(1, 30, 3))
     assert "SortMergeJoin" not in touched._jdf.queryExecution().toString()
+
+
+def test_the_monthly_fact_is_dealt_to_months_before_catalog_texts_join(spark, small_dir, monkeypatch):
+    plans, write = [], warehouse.overwrite_table
+    monkeypatch.setattr(warehouse, "overwrite_table", lambda df, *args, **options: (
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(df, *args, **options)))
+    published = warehouse.fact_orders_by_month(spark, small_dir, "months_first")
+    assert plans[0].index("Join LeftOuter") < plans[0].index("RebalancePartitions")
+    assert_same_rows([tuple(r) for r in published.drop("order_month").collect()],
+                     [tuple(r) for r in warehouse.fact(spark, small_dir).collect()])
