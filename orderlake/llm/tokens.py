@@ -38,15 +38,18 @@ def _lowered(text: str) -> str:
         return text
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter that byte-level files write for each byte: itself where it is
-    printable in Latin-1, else the next free code point from 256 on."""
+def _byte_letters() -> np.ndarray:
+    """Code point of the letter that byte-level files write for each byte: itself
+    where it is printable in Latin-1, else the next free one from 256 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    letters = np.arange(256, dtype="<u4")
     others = [b for b in range(256) if b not in printable]
-    return {b: chr(256 + nth) for nth, b in enumerate(others)}
+    letters[others] = np.arange(256, 256 + len(others))
+    return letters
 
 
 _BYTE_LETTERS = _byte_letters()
+_LINE_END = chr(_BYTE_LETTERS[ord("\n")])
 
 
 class _Known(dict):
@@ -103,17 +106,20 @@ class TextEncoder:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode unseen plain words by the model alone; their letters are looked up all at once."""
+        text = "\n".join(words)
+        raw = np.frombuffer((text.lower() if self.lowers else text).encode(), np.uint8)
+        letters = _BYTE_LETTERS[raw].tobytes().decode("utf-32-le").split(_LINE_END)
+        tokenize = self.tokenizer.model.tokenize
+        self.known.update(zip(words, [array("I", [t.id for t in tokenize(w)]).tobytes() for w in letters if w]))
+
     def _learn(self, new: list[str]) -> None:
         """Encode unseen pieces: plain words by the model alone, the others many in
         one call, joined by a separator that has an id of its own."""
-        model, others = self.tokenizer.model, []
-        for piece in new:
-            if _PLAIN.fullmatch(piece):
-                word = (piece.lower() if self.lowers else piece).encode().decode("latin-1").translate(_BYTE_LETTERS)
-                self.known[piece] = array("I", [t.id for t in model.tokenize(word)]).tobytes()
-            else:
-                others.append(piece)
-        new = others
+        words = list(filter(_PLAIN.fullmatch, new))
+        self._learn_words(words)
+        new = list(set(new).difference(words))
         mark = self.separator.strip(" ")
         joined = [p for p in new if mark not in p and not p.isspace()]
         if len(joined) < len(new):
@@ -154,6 +160,9 @@ class TextEncoder:
         parts = split.values.dictionary_encode()
         distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         found = list(map(self.known.get, distinct))
+        # Most unseen parts are one plain word, which need not be cut into pieces.
+        self._learn_words([part for part, raw in zip(distinct, found) if raw is None and _PLAIN.fullmatch(part)])
+        found = list(map(self.known.get, distinct))
         missed = [nth for nth, raw in enumerate(found) if raw is None]
         for nth, raw in zip(missed, self._by_pieces([distinct[nth] for nth in missed])):
             found[nth] = self.known[distinct[nth]] = raw

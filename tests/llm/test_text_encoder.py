@@ -30,3 +30,12 @@ def test_ids_equal_those_of_whole_texts(name):
 
 def whole_ids(encoder: TextEncoder, text: str) -> list[bytes]:
     return [b"".join(i.to_bytes(4, "little") for i in encoder.tokenizer.encode(text, add_special_tokens=False).ids)]
+
+
+def test_unseen_plain_words_are_not_cut_into_pieces(monkeypatch):
+    encoder, cut = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+    by_pieces = encoder._by_pieces
+    monkeypatch.setattr(encoder, "_by_pieces", lambda texts: cut.extend(texts) or by_pieces(texts))
+    text = "Plain words été, and others"
+    assert encoder.encode([text]) == whole_ids(encoder, text)
+    assert cut == [" été,"]
