@@ -84,24 +84,50 @@ def kpis(df: DataFrame) -> DataFrame:
     )
 
 
+CUBE = ("month", "category", "segment")
+# Orders of the dimensions whose beginnings are all of the cube's levels.
+CUBE_ORDERS = [CUBE, ("category", "segment", "month"), ("segment", "month", "category")]
+# Times the usual number of partitions for customers: their rows are sorted in each of these orders.
+CUSTOMER_PARTS = 4
+
+
+def _first_of_customer() -> dict[str, F.Column]:
+    """For each level of the cube, whether a row is its customer's first with the same values there."""
+    first = {}
+    for order in CUBE_ORDERS:
+        rows = Window.partitionBy("customer_name").orderBy(*order)
+        new = first["total"] = F.row_number().over(rows) == 1
+        for at, dimension in enumerate(order, start=1):
+            new = new | ~F.col(dimension).eqNullSafe(F.lag(dimension).over(rows))
+            first["+".join(d for d in CUBE if d in order[:at])] = new
+    return first
+
+
 def kpi_cube(df: DataFrame) -> DataFrame:
     """The headline KPIs for every subset of month, category and segment.
 
     ``level`` names the subset (``month+segment``, or ``total``); dimensions
     outside it are null.  Lines are first summed per customer name within the
-    finest groups, so the eight subsets expand customers rather than lines.
+    finest groups.  At each level a customer counts in the first of its rows with
+    the same values, so customers add up like the other sums, and only the finest
+    groups are expanded to the eight levels.
     """
-    dimensions = ["month", "category", "segment"]
     sums = (df.groupBy(month_start("order_date").alias("month"), "category", "segment", "customer_name")
               .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"), F.count("sales").alias("priced")))
-    level = F.concat_ws("+", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])
-    return sums.cube(*dimensions).agg(
-        F.when(level == "", "total").otherwise(level).alias("level"),
+    first = {f"new in {level}": new for level, new in _first_of_customer().items()}
+    parts = CUSTOMER_PARTS * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = (sums.repartition(parts, "customer_name").withColumns(first).groupBy(*CUBE)
+                  .agg(*[F.sum(c).alias(c) for c in ("lines", "sales", "priced")],
+                       *[F.count_if(F.col(c) & F.col("customer_name").isNotNull()).alias(c) for c in first]))
+    named = F.concat_ws("+", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE])
+    level = F.when(named == "", "total").otherwise(named)
+    return groups.cube(*CUBE).agg(
+        level.alias("level"),
         F.sum("lines").alias("total_orders"),
         money_sum("sales").alias("total_revenue"),
         F.try_divide(F.sum("sales"), F.sum("priced")).alias("avg_order_value"),
-        F.count_distinct("customer_name").alias("unique_customers"),
-    ).select("level", *dimensions, "total_orders", "total_revenue", "avg_order_value", "unique_customers")
+        F.coalesce(*[F.when(level == c.removeprefix("new in "), F.sum(c)) for c in first]).alias("unique_customers"),
+    ).select("level", *CUBE, "total_orders", "total_revenue", "avg_order_value", "unique_customers")
 
 
 def trend_measures() -> list:

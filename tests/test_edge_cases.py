@@ -5,6 +5,7 @@ All names, ids and texts below are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -200,3 +201,26 @@ def test_surrogate_key_column_is_added_per_row(spark):
     df = spark.createDataFrame([("P1", "Desk"), ("P1", "Desk"), ("P1", None)], "product_id string, product_name string")
     keys = [r.k for r in with_surrogate_key(df, "k", ["product_id", "product_name"]).collect()]
     assert keys[0] == keys[1] != keys[2]
+
+
+def test_kpi_cube_expands_groups_instead_of_customers(spark):
+    lines = spark.createDataFrame(
+        [(month, category, segment, customer, float(nth))
+         for nth, (month, category, segment, customer) in enumerate(itertools.product(
+             [1, 2, None], ["A", None], ["X", "Y"], ["Ann", "Bob", None])) if nth % 4],
+        "month int, category string, segment string, customer_name string, sales double")
+    lines = lines.withColumn("order_date", F.expr("make_timestamp_ntz(2024, month, 5, 0, 0, 0)"))
+    cube = metrics.kpi_cube(lines)
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand" in line]
+    assert expanded and not any("customer_name" in line for line in expanded)
+    wanted, rows = {}, lines.collect()
+    for size in range(4):
+        for level in itertools.combinations(["month", "category", "segment"], size):
+            for r in rows:
+                key = ("+".join(level) or "total", *[r[d] if d in level else None for d in ["month", "category", "segment"]])
+                wanted.setdefault(key, []).append(r)
+    found = {(r.level, r.month and r.month.month, r.category, r.segment): (r.total_orders, r.total_revenue, r.unique_customers)
+             for r in cube.collect()}
+    assert found == {key: (len(group), sum(r.sales for r in group), len({r.customer_name for r in group} - {None}))
+                     for key, group in wanted.items()}
