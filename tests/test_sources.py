@@ -8,6 +8,7 @@ import json
 import os
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
@@ -15,6 +16,7 @@ from orderlake import schemas
 from orderlake.plans import warehouse
 from orderlake.sources.catalog_http import read_catalog_files
 from orderlake.sources.files import read_csv
+from orderlake.sources import workbook
 from orderlake.sources.workbook import read_workbook_sheet
 
 
@@ -103,6 +105,37 @@ def test_text_dates_of_a_workbook_are_parsed_and_malformed_ones_fail(spark, scra
         read_workbook_sheet(spark, scratch_dir, "Dates", schema).collect()
 
 
+def _decoded(path, schema, date_format=None):
+    with open(path, "rb") as fh:
+        file = pa.RecordBatch.from_arrays([pa.array([path]), pa.array([fh.read()])], ["path", "content"])
+    batches = workbook._decoder({"Data": schema}, date_format, False)(iter([file]))
+    return [row["Data"] for b in batches for row in b.to_pylist() if row["columns"] is None]
+
+
+def test_plain_rows_need_no_parser_and_equal_parsed_ones(scratch_dir, monkeypatch):
+    # Made-up rows with every type of cell, in any order and some missing.
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("units", T.LongType()),
+                           T.StructField("price", T.DoubleType()), T.StructField("day", T.TimestampNTZType()),
+                           T.StructField("open", T.BooleanType())])
+    header = "".join(f'<c r="{c}1" t="inlineStr"><is><t>{n}</t></is></c>' for c, n in zip(["A", "B", "C", "D", "AB"], schema.names))
+    kinds = ['<c r="A{0}" t="inlineStr"><is><t xml:space="preserve"> a &lt;b&gt; &amp;amp; é </t></is></c><c r="B{0}"><v>7</v></c>',
+             '<c r="A{0}" s="3" t="s"><v>2</v></c><c r="C{0}" s="1"><v>1.5E-3</v></c><c r="D{0}"><v>45292.5</v></c>',
+             '<c r="A{0}"><v>12</v></c><c r="B{0}" t="str"><v>8</v></c><c r="D{0}" t="d"><v>2024-01-04T11:00:00.25</v></c>',
+             '<c r="A{0}" t="e"><v>#N/A</v></c><c r="B{0}" s="2"/><c r="D{0}" t="inlineStr"><is><t>2024-01-05 09:30:00</t></is></c>',
+             '<c r="AB{0}" t="b"><v>1</v></c>', ""]
+    rows = [f'<row r="{n}">{kinds[n % len(kinds)].format(n)}</row>' for n in range(2, 200)]
+    path, parsed, cells = os.path.join(scratch_dir, "plain.xlsx"), [], workbook.Workbook._cells
+    monkeypatch.setattr(workbook.Workbook, "_cells", lambda book, row: parsed.append(1) or cells(book, row))
+    monkeypatch.setattr(workbook, "BLOCK_BYTES", 3000)
+    _minimal_workbook(path, {"Data": f'<row r="1">{header}</row>' + "".join(rows)})
+    plain = _decoded(path, schema)
+    assert len(parsed) == 1  # the header
+    _minimal_workbook(path, {"Data": f'<row r="1">{header}</row><!-- </row> -->' + "".join(rows)})
+    assert _decoded(path, schema) == plain and len(plain) == len(rows) == len(parsed) - 2
+    assert plain[4] == {"name": " a <b> &amp; é ", "units": 7, "price": None, "day": None, "open": None}
+    assert plain[5]["name"] == "Ana Example" and plain[5]["day"] == dt.datetime(2024, 1, 1, 12)
+
+
 def test_untidy_workbooks_keep_their_values(spark, scratch_dir):
     # Made-up lines: error cells, three forms of dates, cells without a reference, columns that are missing.
     names = ["Row ID", "Order Date", "Ship Date", "Customer ID", "Customer Name", "Segment", "City", "State", "Country",
