@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,17 +52,6 @@ _BYTE_LETTERS = _byte_letters()
 _LINE_END = chr(_BYTE_LETTERS[ord("\n")])
 
 
-class _Known(dict):
-    """Ids of each piece; a piece looked up in vain gives None and joins ``unseen``."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.unseen: list[str] = []
-
-    def __missing__(self, piece: str) -> None:
-        self.unseen.append(piece)
-
-
 class TextEncoder:
     """Encodes texts to ids (little-endian unsigned 32-bit), remembering the pieces it has met.
 
@@ -97,7 +86,7 @@ class TextEncoder:
         if self.pieces is not None:
             self.separator_id = np.frombuffer(self._ids(self.separator), "<u4")[0]
         self.lowers = '"Lowercase"' in json.dumps(config.get("normalizer"))
-        self.known = _Known()
+        self.known: dict[str, bytes] = {}  # ids of each piece
 
     def _ids(self, text: str) -> bytes:
         return self._all_ids([text])[0]
@@ -106,13 +95,19 @@ class TextEncoder:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_words(self, words: list[str]) -> None:
+    def _learn_words(self, words: list[str]) -> list[bytes]:
         """Encode unseen plain words by the model alone; their letters are looked up all at once."""
+        if not words:
+            return []
         text = "\n".join(words)
         raw = np.frombuffer((text.lower() if self.lowers else text).encode(), np.uint8)
         letters = _BYTE_LETTERS[raw].tobytes().decode("utf-32-le").split(_LINE_END)
-        tokenize = self.tokenizer.model.tokenize
-        self.known.update(zip(words, [array("I", [t.id for t in tokenize(w)]).tobytes() for w in letters if w]))
+        tokens = list(map(self.tokenizer.model.tokenize, letters))
+        raw = np.array([t.id for word in tokens for t in word], "<u4").tobytes()
+        ends = itertools.accumulate([4 * len(word) for word in tokens], initial=0)
+        ids = [raw[a:b] for a, b in itertools.pairwise(ends)]
+        self.known.update(zip(words, ids))
+        return ids
 
     def _learn(self, new: list[str]) -> None:
         """Encode unseen pieces: plain words by the model alone, the others many in
@@ -135,21 +130,16 @@ class TextEncoder:
                 self.known.update(zip(group, self._all_ids(group)))
 
     def _by_pieces(self, texts: list[str]) -> list[bytes]:
-        find, unseen = self.known.__getitem__, self.known.unseen
-        found, waiting = [], []
-        for nth, text in enumerate(texts):
-            before, pieces = len(unseen), self.pieces.findall(text)
-            ids = list(map(find, pieces))
-            if len(unseen) > before:
-                waiting.append((nth, pieces, ids))
-                ids = []
-            found.append(b"".join(ids))
-        if unseen:
-            self._learn(list(set(unseen)))
-            unseen.clear()
-        for nth, pieces, ids in waiting:
-            found[nth] = b"".join([find(piece) if raw is None else raw for piece, raw in zip(pieces, ids)])
-        return found
+        cut = list(map(self.pieces.findall, texts))
+        pieces = list(itertools.chain.from_iterable(cut))
+        ids = list(map(self.known.get, pieces))
+        missed = [nth for nth, raw in enumerate(ids) if raw is None]
+        if missed:
+            self._learn(list({pieces[nth] for nth in missed}))
+            for nth in missed:
+                ids[nth] = self.known[pieces[nth]]
+        ends = itertools.accumulate(map(len, cut), initial=0)
+        return [b"".join(ids[a:b]) for a, b in itertools.pairwise(ends)]
 
     def _by_parts(self, texts: pa.Array) -> list[bytes]:
         if not len(texts):
@@ -160,10 +150,12 @@ class TextEncoder:
         parts = split.values.dictionary_encode()
         distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         found = list(map(self.known.get, distinct))
-        # Most unseen parts are one plain word, which need not be cut into pieces.
-        self._learn_words([part for part, raw in zip(distinct, found) if raw is None and _PLAIN.fullmatch(part)])
-        found = list(map(self.known.get, distinct))
         missed = [nth for nth, raw in enumerate(found) if raw is None]
+        # Most unseen parts are one plain word, which need not be cut into pieces.
+        words = [nth for nth in missed if _PLAIN.fullmatch(distinct[nth])]
+        for nth, raw in zip(words, self._learn_words([distinct[nth] for nth in words])):
+            found[nth] = raw
+        missed = [nth for nth in missed if found[nth] is None]
         for nth, raw in zip(missed, self._by_pieces([distinct[nth] for nth in missed])):
             found[nth] = self.known[distinct[nth]] = raw
         ids = pa.array(found, pa.large_binary()).take(parts.indices)

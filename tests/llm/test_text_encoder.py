@@ -39,3 +39,18 @@ def test_unseen_plain_words_are_not_cut_into_pieces(monkeypatch):
     text = "Plain words été, and others"
     assert encoder.encode([text]) == whole_ids(encoder, text)
     assert cut == [" été,"]
+
+
+def test_a_part_is_looked_up_once_for_many_texts():
+    class Counted(dict):
+        asked = []
+
+        def get(self, piece):
+            self.asked.append(piece)
+            return super().get(piece)
+
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.known = Counted()
+    text = "Plain words and words"
+    assert encoder.encode([text, text]) == whole_ids(encoder, text) * 2
+    assert sorted(Counted.asked) == [" and", " words", "Plain"]
